@@ -46,7 +46,6 @@ def exact_split(df: DataFrame, key: str, seed: int, test_share: float, name: str
     """
     ranked = renumber_rows(df.withColumn("_h", seeded_hash(seed, key)), ["_h", key], "_rank")
     n = df.count()
-    n_test = int(-(-n * test_share // 1)) if n else 0
     n_test = _ceil(n * test_share)
     return ranked.withColumn(name, F.when(F.col("_rank") < n_test, "test").otherwise("train")).drop("_h", "_rank")
 

@@ -7,10 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(master: str = "local[8]", partitions: int = 8, app: str = "larkspur") -> SparkSession:
-    """A session tuned for one machine: few shuffle partitions, AQE, no UI, UTC."""
+def local_session(
+    master: str = "local[8]", partitions: int = 8, app: str = "larkspur", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session tuned for one machine: few shuffle partitions, AQE, no UI, UTC.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` when given; on a
+    cluster that setting comes from the cluster's own configuration.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
