@@ -56,9 +56,8 @@ def test_running_best_ties_are_not_improvements(spark):
 
 def test_csv_export_reads_back_and_replaces(spark, small, tmp_path):
     out = str(tmp_path / "export")
-    first = flight.flight_episode_csv_export(spark, small, out)
+    first = flight.flight_episode_csv_export(spark, small, out).count()
     again = flight.flight_episode_csv_export(spark, small, out)
     assert_matches_sql(again, small, flight.FLIGHT_LOG_REPORT_SQL)
-    assert first.count() == again.count()
-    written = [p.name for p in (tmp_path / "export" / "episodes_csv").iterdir() if p.name.startswith("part-")]
-    assert len(written) == again.rdd.getNumPartitions() or len(written) >= 1
+    assert first == again.count()
+    assert again.inputFiles() and all(f.endswith(".csv") for f in again.inputFiles())
