@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime
 import math
 import os
 import tempfile
@@ -66,6 +67,8 @@ def duck_rows(folder: str, sql: str):
 def _norm(v, places=6):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, places) + 0.0
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
