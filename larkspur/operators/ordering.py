@@ -10,31 +10,117 @@ from pyspark.sql import functions as F
 from larkspur.functions.columns import seeded_hash
 
 
-def renumber_rows(df: DataFrame, order: Sequence[str | Column], name: str = "position") -> DataFrame:
+OrderKey = str | tuple[str, bool]
+
+
+def _order_specs(order: Sequence[OrderKey]) -> list[tuple[str, bool]]:
+    return [(o, True) if isinstance(o, str) else (o[0], bool(o[1])) for o in order]
+
+
+def _sort_cols(specs: Sequence[tuple[str, bool]]) -> list[Column]:
+    return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in specs]
+
+
+# Sampled rows per bucket when choosing bucket boundaries.
+SAMPLE_PER_BUCKET = 64
+
+
+def order_buckets(df: DataFrame, order: Sequence[OrderKey], parts: int, seed: int = 0) -> Column:
+    """A deterministic 0-based bucket of each row, non-decreasing in ``order``, about n / parts rows each.
+
+    Boundaries are rows of a seeded sample of at most ``SAMPLE_PER_BUCKET``
+    rows per bucket (a bounded, model-sized collect), and a row's bucket is a
+    binary search over them written as nested column expressions. Unlike
+    reading ``spark_partition_id()`` after a range repartition, every branch of
+    a plan computes the same bucket for a row, because nothing is resampled.
+    Rows equal in ``order`` share a bucket; the order columns must be non-NULL.
+    """
+    specs = _order_specs(order)
+    n = df.count()
+    if n == 0 or parts <= 1:
+        return F.lit(0)
+    frac = min(1.0, 2.0 * SAMPLE_PER_BUCKET * parts / n)
+    sample = df.select(*[c for c, _ in specs]).sample(False, frac, seed).orderBy(*_sort_cols(specs)).collect()
+    bounds = []
+    for i in range(1, parts):
+        if not sample:
+            break
+        row = tuple(sample[min(len(sample) - 1, len(sample) * i // parts)])
+        if not bounds or row != bounds[-1]:
+            bounds.append(row)
+
+    def after(b) -> Column:
+        expr = None
+        for (c, asc), v in reversed(list(zip(specs, b))):
+            beyond = F.col(c) > F.lit(v) if asc else F.col(c) < F.lit(v)
+            expr = beyond if expr is None else beyond | ((F.col(c) == F.lit(v)) & expr)
+        return expr
+
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(after(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
+
+
+def renumber_rows(df: DataFrame, order: Sequence[OrderKey], name: str = "position") -> DataFrame:
     """Add a 0-based, gap-free ``name`` in ``order`` without a one-partition window.
 
-    Rows are range-partitioned on the order (the order must be total, e.g. end
-    in a unique key, so a hot value still spreads over partitions), numbered
-    within each partition, and shifted by the sizes of the partitions before
-    it. Only the per-partition sizes (one row per partition, a bound known in
-    advance) are broadcast.
+    ``order`` lists column names, or (name, ascending) pairs; it must be total
+    (end in a unique key) and non-NULL. Rows are split into ordered buckets
+    (``order_buckets``), numbered within their bucket, and shifted by the sizes
+    of the buckets before it; the offsets table has one row per bucket.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    base = df.repartitionByRange(parts, *cols).withColumn("_pid", F.spark_partition_id())
-    local = base.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)) - 1)
-    sizes = base.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    specs = _order_specs(order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = df.withColumn("_b", order_buckets(df, specs, parts))
+    local = base.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*_sort_cols(specs))) - 1)
+    sizes = base.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+        "_b",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
     return (
-        local.join(F.broadcast(offsets), "_pid")
+        local.join(F.broadcast(offsets), "_b")
         .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_off")
+        .drop("_b", "_local", "_off")
+    )
+
+
+def running_counts(counts: DataFrame, key: str, order: Sequence[str], count: str = "_cnt") -> DataFrame:
+    """Add ``_before``: the sum of ``count`` over rows of the same ``key`` earlier in ``order``.
+
+    (key, order) must be unique and non-NULL. Rows are bucketed on (key,
+    order) so a key holding most of the rows still spreads over many tasks;
+    each bucket sums its own rows, and the total of earlier buckets of the same
+    key is added from an offsets table of at most (buckets + keys) rows.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = counts.withColumn("_b", order_buckets(counts, [key, *order], parts))
+    local = base.withColumn(
+        "_local",
+        F.coalesce(
+            F.sum(count).over(
+                Window.partitionBy("_b", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    totals = base.groupBy("_b", key).agg(F.sum(count).alias("_part"))
+    offsets = totals.select(
+        F.col("_b").alias("_ob"),
+        F.col(key).alias("_okey"),
+        F.coalesce(
+            F.sum("_part").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    joined = local.join(offsets, (F.col("_b") == F.col("_ob")) & (F.col(key) == F.col("_okey")))
+    return joined.withColumn("_before", (F.col("_off") + F.col("_local")).cast("bigint")).drop(
+        "_b", "_ob", "_okey", "_local", "_off"
     )
 
 

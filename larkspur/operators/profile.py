@@ -12,9 +12,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.operators.ordering import running_counts
+
 # Broadcasting the rank targets is safe while their row count stays below this.
 MAX_BROADCAST_TARGETS = 200_000
 
@@ -26,42 +29,6 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str =
     )
 
 
-def running_counts(counts: DataFrame, key: str, value: str, count: str = "_cnt") -> DataFrame:
-    """Add ``_before``: rows of the same ``key`` with a smaller ``value``, for rows unique in (key, value).
-
-    The rows are range-partitioned on (key, value) so that a key holding most
-    of the rows still spreads over many tasks. Each partition sums its own
-    counts, and the running total of earlier partitions of the same key is
-    added; that offset table has at most (partitions + keys) rows.
-    """
-    spark = counts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(parts, key, value).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local",
-        F.coalesce(
-            F.sum(count).over(
-                Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    totals = ranged.groupBy("_pid", key).agg(F.sum(count).alias("_part"))
-    offsets = totals.select(
-        "_pid",
-        key,
-        F.coalesce(
-            F.sum("_part").over(Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    return (
-        local.join(offsets, ["_pid", key])
-        .withColumn("_before", (F.col("_off") + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_local", "_off")
-    )
-
-
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float]) -> DataFrame:
     """Exact percentiles per ``key`` with linear interpolation between order statistics.
 
@@ -76,8 +43,13 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     range; the targets table has (keys x probabilities x 2) rows.
     """
     probs = [float(p) for p in probs]
-    counts = long.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = running_counts(counts, key, value)
+    counts = (
+        long.filter(F.col(value).isNotNull())
+        .groupBy(key, value)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    ranked = running_counts(counts, key, [value])
     sizes = counts.groupBy(key).agg(F.sum("_cnt").alias("_n"))
     h = F.col("prob") * (F.col("_n") - 1)
     targets = (
@@ -305,29 +277,45 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFram
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 25) -> DataFrame:
     """Equal-width histogram of each column from its minimum to maximum, empty bins as 0.
 
-    One aggregation for the extents, one counting pass; the bin grid has
-    ``bins`` rows per column and is joined to the counts to fill empty bins.
+    Bin b spans [lo + (b-1)w, lo + bw), the last one also holding the maximum;
+    a constant column uses the range [lo - 0.5, lo + 0.5]. One aggregation
+    gives the extents, one counting pass the counts; the bin grid (``bins``
+    rows per column) fills the empty bins.
     """
     ext = column_extents(df, cols)
-    binned = df.select(*[equal_width_bin(F.col(c).cast("double"), *ext[c], bins).alias(c) for c in cols])
-    counts = (
-        binned.unpivot([], list(cols), "column_name", "bin")
-        .filter(F.col("bin").isNotNull())
-        .groupBy("column_name", "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    spark = df.sparkSession
-    rows = []
-    for c in cols:
-        lo, hi = ext[c]
+    ranges = {}
+    for c, (lo, hi) in ext.items():
         if lo is None:
             continue
+        ranges[c] = (lo - 0.5, lo + 0.5) if hi == lo else (lo, hi)
+
+    def bin_of(c: str) -> Column:
+        lo, hi = ranges[c]
+        x = F.col(c).cast("double")
+        b = F.floor((x - F.lit(lo)) / F.lit((hi - lo) / bins)).cast("int") + 1
+        # least and greatest skip NULLs, so a missing value must be kept out explicitly
+        return F.when(x.isNotNull(), F.least(F.greatest(b, F.lit(1)), F.lit(bins))).alias(c)
+
+    kept = [c for c in cols if c in ranges]
+    spark = df.sparkSession
+    rows = []
+    for c in kept:
+        lo, hi = ranges[c]
         width = (hi - lo) / bins
         for b in range(1, bins + 1):
             rows.append((c, b, lo + (b - 1) * width, lo + b * width if b < bins else hi))
-    grid = spark.createDataFrame(rows, "column_name string, bin int, lower double, upper double")
+    grid = spark.createDataFrame(rows, "column_name string, bin int, bin_lo double, bin_hi double")
+    if not kept:
+        return grid.withColumn("n", F.lit(0).cast("bigint"))
+    counts = (
+        df.select(*[bin_of(c) for c in kept])
+        .unpivot([], kept, "column_name", "bin")
+        .filter(F.col("bin").isNotNull())
+        .groupBy("column_name", "bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return grid.join(counts, ["column_name", "bin"], "left").select(
-        "column_name", "bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+        "column_name", "bin", "bin_lo", "bin_hi", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
 
 

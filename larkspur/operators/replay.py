@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.operators.profile import running_counts
+from larkspur.operators.ordering import running_counts
 from larkspur.session import ensure_checkpoint_dir
 
 TRANSITION_KEYS = ["run_id", "episode", "step"]
@@ -48,7 +48,7 @@ def td_targets(df: DataFrame, gamma: float) -> DataFrame:
     return df.withColumn("target", target)
 
 
-def prefix_counts(df: DataFrame, key: str, order: str, count: str) -> DataFrame:
+def prefix_counts(df: DataFrame, key: str, order: str | Sequence[str], count: str) -> DataFrame:
     """Add ``before``: the sum of ``count`` over rows of the same ``key`` earlier in ``order`` (unique per key).
 
     Range-partitioned, so a key holding most rows is still spread out.

@@ -175,7 +175,7 @@ def repeat_outlier_ids(logged: DataFrame) -> DataFrame:
 def spend_repeat_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers that are Tukey outliers on two or more features, most flags first."""
     rep = repeat_outlier_ids(logged_spend(spend(spark, folder)))
-    ranked = renumber_rows(rep, [F.col("n_features").desc(), F.col("customer_id")], "_pos")
+    ranked = renumber_rows(rep, [("n_features", False), "customer_id"], "_pos")
     return ranked.select("customer_id", "n_features", "features", (F.col("_pos") + 1).cast("int").alias("rank"))
 
 

@@ -72,8 +72,9 @@ def training_reward_trailing_mean(spark: SparkSession, folder: str, n: int = TRA
     order by a distributed prefix count, and each window mean comes from
     ``trailing_mean_by_number``; no step gathers a whole run.
     """
-    recs = progress_records(spark, folder).withColumn("_order", F.struct("episode", "line_id", "position"))
-    numbered = prefix_counts(recs.withColumn("_one", F.lit(1)), "run_id", "_order", "_one").withColumn(
+    recs = progress_records(spark, folder)
+    order = ["episode", "line_id", "position"]
+    numbered = prefix_counts(recs.withColumn("_one", F.lit(1)), "run_id", order, "_one").withColumn(
         "record_number", (F.col("before") + 1).cast("int")
     )
     out = trailing_mean_by_number(numbered.select("run_id", "record_number", "episode", "total_reward"), "run_id", "record_number", "total_reward", n)
