@@ -34,21 +34,33 @@ def local_session(
     )
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared work folder: ``spark.checkpoint.dir``, else a folder under the warehouse.
+
+    The checkpoint setting is read from the session. Only when it is unset
+    does the job fall back to ``<spark.sql.warehouse.dir>/_larkspur_work``,
+    which a cluster also names on shared storage.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; pass an explicit path")
+        base = f"{warehouse.rstrip('/')}/_larkspur_work"
+    return base.rstrip("/")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the cluster's shared ``spark.checkpoint.dir``.
+    """A fresh folder for ``name`` under the cluster's shared work folder (``shared_dir``).
 
     Jobs that must write intermediate tables or stream progress use this when
     the caller gives no path. The folder is shared storage named by the
     cluster, never a machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output path")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the configured ``spark.checkpoint.dir`` for ``checkpoint()``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    """Point the SparkContext at the shared work folder for ``checkpoint()`` when it has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
