@@ -85,7 +85,8 @@ def fitted_q(transitions: DataFrame, gamma: float, rounds: int, width: float, ch
     linear in the previous Q, the transitions are first folded into
     (bin, action) totals and (bin, action, next bin) edge counts; each round
     is then a join of the edges with the per-bin maxima and one aggregation.
-    Each round's Q table is persisted for the next one and checkpointed
+    The folded tables are checkpointed once; each round's Q table is
+    persisted for the next one and checkpointed
     every few rounds, so the plan and the recomputation after a lost executor
     stay short.
     """
@@ -106,6 +107,9 @@ def fitted_q(transitions: DataFrame, gamma: float, rounds: int, width: float, ch
     )
     spark = transitions.sparkSession
     ensure_checkpoint_dir(spark)
+    # the folded tables feed every round: write them once so no round re-reads or re-deduplicates the log
+    totals = totals.checkpoint()
+    edges = edges.checkpoint()
     q = totals.select(*s, "action", "n", F.lit(0.0).alias("q"))
     held = None
     for i in range(rounds):
@@ -119,7 +123,7 @@ def fitted_q(transitions: DataFrame, gamma: float, rounds: int, width: float, ch
             *s, "action", "n", ((F.col("_r") + F.lit(gamma) * F.coalesce(F.col("_future"), F.lit(0.0))) / F.col("n")).alias("q")
         )
         if i + 1 < rounds:
-            if (i + 1) % checkpoint_every == 0 and spark.sparkContext.getCheckpointDir():
+            if (i + 1) % checkpoint_every == 0:
                 q = q.checkpoint()
             else:
                 q = q.persist()
