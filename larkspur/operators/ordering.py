@@ -162,3 +162,15 @@ def sample_per_group(df: DataFrame, keys: Sequence[str], ident: Sequence[str], n
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") > n)
     picked = df.withColumn("_h", h).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
     return picked.join(sizes, list(keys), "left_semi").drop("_h", "_r")
+
+
+def cumulative_weight(df: DataFrame, order: Sequence[str], col: str, name: str = "cumulative") -> DataFrame:
+    """Add ``name``: the running total of ``col`` in ``order`` over the whole table.
+
+    ``order`` must be total and non-NULL. The total of earlier rows comes from
+    ``running_counts`` on range buckets, so no window holds the whole table in
+    one partition.
+    """
+    keyed = df.withColumn("_all", F.lit(0)).withColumn("_w", F.coalesce(F.col(col).cast("double"), F.lit(0.0)))
+    out = running_counts(keyed, "_all", list(order), "_w")
+    return out.withColumn(name, F.col("_before") + F.col("_w")).drop("_all", "_w", "_before")
