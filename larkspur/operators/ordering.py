@@ -25,7 +25,7 @@ def _sort_cols(specs: Sequence[tuple[str, bool]]) -> list[Column]:
 SAMPLE_PER_BUCKET = 64
 
 
-def order_buckets(df: DataFrame, order: Sequence[OrderKey], parts: int, seed: int = 0) -> Column:
+def order_buckets(df: DataFrame, order: Sequence[OrderKey], parts: int, seed: int = 0, n: int | None = None) -> Column:
     """A deterministic 0-based bucket of each row, non-decreasing in ``order``, about n / parts rows each.
 
     Boundaries are rows of a seeded sample of at most ``SAMPLE_PER_BUCKET``
@@ -36,7 +36,7 @@ def order_buckets(df: DataFrame, order: Sequence[OrderKey], parts: int, seed: in
     Rows equal in ``order`` share a bucket; the order columns must be non-NULL.
     """
     specs = _order_specs(order)
-    n = df.count()
+    n = df.count() if n is None else n
     if n == 0 or parts <= 1:
         return F.lit(0)
     frac = min(1.0, 2.0 * SAMPLE_PER_BUCKET * parts / n)
@@ -65,17 +65,18 @@ def order_buckets(df: DataFrame, order: Sequence[OrderKey], parts: int, seed: in
     return search(0, len(bounds))
 
 
-def renumber_rows(df: DataFrame, order: Sequence[OrderKey], name: str = "position") -> DataFrame:
+def renumber_rows(df: DataFrame, order: Sequence[OrderKey], name: str = "position", n: int | None = None) -> DataFrame:
     """Add a 0-based, gap-free ``name`` in ``order`` without a one-partition window.
 
     ``order`` lists column names, or (name, ascending) pairs; it must be total
     (end in a unique key) and non-NULL. Rows are split into ordered buckets
     (``order_buckets``), numbered within their bucket, and shifted by the sizes
     of the buckets before it; the offsets table has one row per bucket.
+    ``n``, the row count when already known, saves a counting pass.
     """
     specs = _order_specs(order)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = df.withColumn("_b", order_buckets(df, specs, parts))
+    base = df.withColumn("_b", order_buckets(df, specs, parts, n=n))
     local = base.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*_sort_cols(specs))) - 1)
     sizes = base.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -130,8 +131,8 @@ def exact_split(df: DataFrame, key: str, seed: int, test_share: float, name: str
     Rows are ranked by a seeded hash of ``key`` (ties by the key), so the
     split depends only on the seed and the keys, not on layout or order.
     """
-    ranked = renumber_rows(df.withColumn("_h", seeded_hash(seed, key)), ["_h", key], "_rank")
     n = df.count()
+    ranked = renumber_rows(df.withColumn("_h", seeded_hash(seed, key)), ["_h", key], "_rank", n=n)
     n_test = _ceil(n * test_share)
     return ranked.withColumn(name, F.when(F.col("_rank") < n_test, "test").otherwise("train")).drop("_h", "_rank")
 
