@@ -14,6 +14,7 @@ CASES = [
     (nutrition.food_energy_table, nutrition.FOOD_ENERGY_TABLE_SQL),
     (nutrition.food_energy_lookup, nutrition.FOOD_ENERGY_LOOKUP_SQL),
     (nutrition.food_group_sizes, nutrition.FOOD_GROUP_SIZES_SQL),
+    (nutrition.food_energy_by_group, nutrition.FOOD_ENERGY_BY_GROUP_SQL),
     (nutrition.food_key_audit, nutrition.FOOD_KEY_AUDIT_SQL),
     (nutrition.food_reference_audit, nutrition.FOOD_REFERENCE_AUDIT_SQL),
     (people.calorie_targets, people.CALORIE_TARGETS_SQL),
@@ -49,6 +50,28 @@ def test_energy_table_keeps_foods_without_measurements(spark):
     assert out["000000002"].prot_val is None and out["000000002"].pro_cal is None
 
 
+def test_energy_by_group_known_answers(spark):
+    table = spark.createDataFrame(
+        [
+            ("Dairy", 10.0, 20.0, 30.0),
+            ("Dairy", 20.0, None, 10.0),
+            ("Dairy", 30.0, 40.0, 50.0),
+            ("Spices", None, None, None),
+            (None, 1.0, 1.0, 1.0),
+        ],
+        "fdgrp_desc string, pro_cal double, fat_cal double, cho_cal double",
+    )
+    out = {r.fdgrp_desc: r for r in nutrition.energy_by_group(table).collect()}
+    dairy = out["Dairy"]
+    assert (dairy.n_foods, dairy.n_measured) == (3, 2)
+    assert dairy.mean_pro_cal == 20.0 and dairy.sd_pro_cal == 10.0
+    assert dairy.mean_fat_cal == 30.0 and abs(dairy.sd_fat_cal - 200 ** 0.5) < 1e-9
+    assert dairy.mean_total_cal == 90.0
+    spices = out["Spices"]
+    assert (spices.n_foods, spices.n_measured) == (1, 0) and spices.mean_pro_cal is None
+    assert out[None].n_foods == 1 and out[None].sd_cho_cal is None
+
+
 def test_lookup_last_row_wins_and_csv_written(spark, small, tmp_path):
     lookup = nutrition.food_energy_lookup(spark, small, str(tmp_path / "out"))
     assert lookup.count() == lookup.select("shrt_desc").distinct().count()
