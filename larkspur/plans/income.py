@@ -10,6 +10,8 @@ samples use.
 
 from __future__ import annotations
 
+import math
+
 import time
 from dataclasses import dataclass
 
@@ -55,6 +57,7 @@ DEFAULT_ROUNDS, DEFAULT_RATE = 50, 1.0
 # Random Fourier features standing in for the RBF kernel of the support vector classifier.
 RFF_DIMENSION = 500
 SVM_C = 1.0
+SVM_PARTITION_BYTES = 64 * 1024 * 1024
 
 CENSUS_SCHEMA = T.StructType(
     [
@@ -355,9 +358,18 @@ def fit_svm(train: DataFrame, n_features: int, c: float = SVM_C, dim: int = RFF_
     gamma = 1.0 / n_features
     rng = np.random.default_rng(seed)
     svm = FourierSvm(rng.normal(0.0, np.sqrt(2 * gamma), (n_features, dim)), rng.uniform(0, 2 * np.pi, dim))
-    # the optimiser reads the random features once per iteration, so they are computed once and kept
-    data = svm.features(train).withColumn("label", F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
+    # The optimiser reads the random features once per iteration, so they are computed once and kept:
+    # only the label and the feature vector, in as many partitions as SVM_PARTITION_BYTES of them need.
+    # Each iteration is one job over those partitions; more of them than the data needs only adds
+    # per-task cost, while large inputs still get one task per SVM_PARTITION_BYTES.
+    n = train.count()
+    parts = max(1, math.ceil(n * (dim + 2) * 8 / SVM_PARTITION_BYTES))
+    data = (
+        svm.features(train.coalesce(parts))
+        .select(F.col("label").cast("double").alias("label"), "zv")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    data.count()
     svm.model = LinearSVC(
         featuresCol="zv", labelCol="label", predictionCol="prediction", regParam=1.0 / (c * n), maxIter=300,
         standardization=True, tol=1e-8,
