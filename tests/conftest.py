@@ -80,7 +80,27 @@ def normalized(rows, places=6):
     return sorted((tuple(_norm(v, places) for v in r) for r in rows), key=repr)
 
 
+def _close(a, b, places):
+    """Equal values; floats within 10**-places (or 1e-9 relative), so summation order does not matter."""
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=10.0**-places)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, places) for x, y in zip(a, b))
+    return _norm(a, places) == _norm(b, places)
+
+
+def _sorted_raw(rows, places):
+    """Rows in the order of their rounded form, unrounded, so they pair up for a tolerant comparison."""
+    return [r for _, r in sorted(((repr(tuple(_norm(v, places) for v in r)), r) for r in rows), key=lambda t: t[0])]
+
+
 def assert_matches_sql(df, folder, sql, places=6):
     cols, expected = duck_rows(folder, sql)
     assert df.columns == cols
-    assert normalized([tuple(r) for r in df.collect()], places) == normalized(expected, places)
+    got = _sorted_raw([tuple(r) for r in df.collect()], places)
+    want = _sorted_raw([tuple(r) for r in expected], places)
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, places)]
+    assert not bad, bad[:3]
