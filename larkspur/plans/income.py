@@ -34,7 +34,7 @@ from larkspur.operators.features import (
     census_space,
     fit_feature_space,
 )
-from larkspur.operators.metrics import binary_metrics, scores
+from larkspur.operators.metrics import binary_metrics, scores, threshold_curve
 from larkspur.operators.ordering import exact_split, renumber_rows
 from larkspur.operators.profile import histogram
 from larkspur.operators.replay import prefix_counts
@@ -414,6 +414,19 @@ def income_adaboost_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, feature string, threshold double, accuracy double, f_score double")
 
 
+def income_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F0.5 of the fifty-round boosted model at every distinct test score.
+
+    The boosted model predicts 1 where its score is positive; the curve shows
+    what each other cut-off of the same score would trade between precision
+    and recall on test rows.
+    """
+    p = prepare(spark, folder)
+    model = fit_default_boosted(p)
+    scored = p.test.select(model.score_column("x").alias("score"), "label")
+    return threshold_curve(scored, "score", "label", beta=BETA)
+
+
 def income_svm_model(spark: SparkSession, folder: str) -> DataFrame:
     """RBF-kernel SVM through 500 random Fourier features: test accuracy and F0.5."""
     p = prepare(spark, folder)
