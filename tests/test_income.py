@@ -44,3 +44,16 @@ def test_boosted_model_beats_the_naive_baseline_on_test_rows(spark, medium):
     naive = income.income_naive_baseline(spark, medium).first()
     assert result.accuracy > naive.accuracy + 0.1
     assert result.f_score > naive.f_score
+
+
+def test_threshold_curve_agrees_with_the_boosted_model(spark, small):
+    curve = income.income_threshold_curve(spark, small).collect()
+    model = income.income_adaboost_model(spark, small).filter("round = 0").first()
+    above = [r for r in curve if r.threshold > 0]
+    n_test = income.prepare(spark, small).test.filter(F.col("label").isNotNull()).count()
+    assert max(r.predicted_positive for r in curve) == n_test
+    if above:
+        at_zero = min(above, key=lambda r: r.threshold)
+        assert math.isclose(at_zero.f_score, model.f_score, abs_tol=1e-12)
+    else:
+        assert model.f_score == 0.0
