@@ -31,7 +31,6 @@ from larkspur.llm.staging import staged
 from larkspur.llm.words import WordHasher, mix, slices, text_bytes
 
 SEED_BYTES = 20
-NONE = np.iinfo(np.int64).max
 BATCHES = "batch long, doc_ids array<long>, sizes array<long>, digests array<binary>, text binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 SPANS = "batch long, starts binary, stops binary"
@@ -180,31 +179,36 @@ class SuffixFamily:
 
     def add(self, suffixes: np.ndarray, numbers: np.ndarray) -> None:
         """Take in a batch: ``suffixes`` are fixed-length byte strings, ``numbers`` their places in ``docs``."""
-        order = np.argsort(suffixes, kind="stable")
-        new = suffixes[order], numbers[order]
-        self._scan(new, new)
+        new = self._level(suffixes, numbers)
+        self._cover(new, np.arange(len(new[3])), new[3])
         for level in self.levels:
             self._scan(level, new)
         while self.levels and len(self.levels[-1][1]) <= 2 * len(new[1]):
             old = self.levels.pop()
-            joined = np.concatenate([old[0], new[0]])
-            order = np.argsort(joined, kind="stable")
-            new = joined[order], np.concatenate([old[1], new[1]])[order]
+            new = self._level(np.concatenate([old[0], new[0]]), np.concatenate([old[1], new[1]]))
         self.levels.append(new)
 
-    def _scan(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> None:
-        """Compare two arrays in order; on either side, strings that the other has in an earlier document are covered."""
-        (heads, sizes, least), (others, more, earliest) = self._groups(*a), self._groups(*b)
-        at = np.minimum(np.searchsorted(heads, others), len(heads) - 1)
-        same = np.flatnonzero(heads[at] == others)
-        for numbers, own, counts, before in ((a[1], at[same], sizes, earliest[same]), (b[1], same, more, least[at[same]])):
-            bound = np.full(len(counts), NONE)
-            bound[own] = before
-            self.covered[numbers] |= self.docs[numbers] > np.repeat(bound, counts)
-
-    def _groups(self, suffixes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _level(self, suffixes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The suffixes in order, their places in ``docs``, where each group of equal ones starts, and its first document."""
+        order = np.argsort(suffixes, kind="stable")
+        suffixes, numbers = suffixes[order], numbers[order]
         starts = np.flatnonzero(np.r_[True, suffixes[1:] != suffixes[:-1]])
-        return suffixes[starts], np.diff(np.r_[starts, len(suffixes)]), np.minimum.reduceat(self.docs[numbers], starts)
+        return suffixes, numbers, np.r_[starts, len(suffixes)], np.minimum.reduceat(self.docs[numbers], starts)
+
+    def _scan(self, old: tuple[np.ndarray, ...], new: tuple[np.ndarray, ...]) -> None:
+        """Compare two levels in order; on either side, strings that the other has in an earlier document are covered."""
+        wanted = new[0][new[2][:-1]]
+        at = np.minimum(np.searchsorted(old[0], wanted), len(old[0]) - 1)
+        same = np.flatnonzero(old[0][at] == wanted)
+        group = np.searchsorted(old[2], at[same], side="right") - 1
+        self._cover(old, group, new[3][same])
+        self._cover(new, same, old[3][group])
+
+    def _cover(self, level: tuple[np.ndarray, ...], groups: np.ndarray, first: np.ndarray) -> None:
+        """Mark the strings of ``groups`` whose document comes after the one in ``first``."""
+        sizes = level[2][groups + 1] - level[2][groups]
+        numbers = level[1][np.repeat(level[2][groups] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        self.covered[numbers] |= self.docs[numbers] > np.repeat(first, sizes)
 
 
 def _match(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
