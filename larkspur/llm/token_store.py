@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.staging import staged
-from larkspur.llm.tokens import TextEncoder
+from larkspur.llm.tokens import TextEncoder, largest_id
 from larkspur.llm.words import slices
 
 LANES = 256
@@ -88,29 +88,32 @@ class Coder:
         return out[start - origin :]
 
 
-def _tokenize(definition: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(definition: str, end_id: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = TextEncoder(definition), np.uint32(end_id).tobytes()
         for batch in slices(batches, "text"):
             ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([i + end for i in ids], pa.binary())], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.frombuffer(i + end, np.uint32).astype(kind).tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
 
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << 16, np.int64)
-    for batch in batches:
-        for ids in batch.column(0).to_pylist():
-            more = np.bincount(np.frombuffer(ids, np.uint32))
-            if len(more) > len(counts):
-                counts = np.concatenate([counts, np.zeros(len(more) - len(counts), np.int64)])
-            counts[: len(more)] += more
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
+def _count(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for ids in batch.column(0).to_pylist():
+                more = np.bincount(np.frombuffer(ids, kind))
+                if len(more) > len(counts):
+                    counts = np.concatenate([counts, np.zeros(len(more) - len(counts), np.int64)])
+                counts[: len(more)] += more
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["token", "n"])
+
+    return run
 
 
-def _encode(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encode(counts: np.ndarray, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, shard, before, block = Coder(counts), TaskContext.get().partitionId(), 0, 0
         docs, held, size = [], [], 0
@@ -126,7 +129,7 @@ def _encode(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         for batch in batches:
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 docs.append(doc)
-                held.append(np.frombuffer(ids, np.uint32))
+                held.append(np.frombuffer(ids, kind))
                 size += len(held[-1])
                 if size >= BLOCK_TOKENS:
                     yield row()
@@ -146,12 +149,14 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int) -> No
     tokenized once; ids then move in one shuffle by ranges of doc_id.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    tokens = staged(docs.mapInArrow(_tokenize(definition, end_id), "doc_id long, ids binary"), "tokens", compression="zstd")
-    counted = tokens.select("ids").mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    # Between the steps an id takes two bytes where the vocabulary allows it.
+    kind = "<u2" if max(largest_id(definition), end_id) < 1 << 16 else "<u4"
+    tokens = staged(docs.mapInArrow(_tokenize(definition, end_id, kind), "doc_id long, ids binary"), "tokens", compression="zstd")
+    counted = tokens.select("ids").mapInArrow(_count(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     # One row per token of the vocabulary, whatever the number of texts.
     frequencies = staged(counted, "frequencies", f"{path}/frequencies")
     ranged = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ranged.mapInArrow(_encode(_frequencies(frequencies)), BLOCKS).write.parquet(f"{path}/blocks")
+    ranged.mapInArrow(_encode(_frequencies(frequencies), kind), BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _frequencies(table: DataFrame) -> np.ndarray:

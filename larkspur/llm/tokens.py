@@ -21,6 +21,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def largest_id(definition: str) -> int:
+    """The greatest id that a tokenizer file gives."""
+    parts = json.loads(definition)
+    return max([*parts["model"]["vocab"].values(), *(t["id"] for t in parts["added_tokens"])])
+
+
 def cuts_at_spaces(definition: str) -> bool:
     """Whether each space-separated piece of a text has the same ids alone as in its text."""
     parts = json.loads(definition)
