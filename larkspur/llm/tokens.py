@@ -52,7 +52,7 @@ class PieceEncoder:
     pieces to their ids as bytes. At most ``most`` pieces are remembered.
     """
 
-    def __init__(self, encode_pieces, most: int = 400_000):
+    def __init__(self, encode_pieces, most: int = 1_000_000):
         self.encode_pieces, self.most = encode_pieces, most
         self.known: dict[str, bytes] = {}
 
@@ -82,7 +82,23 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.encode = PieceEncoder(self._encode).encode if cuts_at_spaces(definition) else self._encode
+        special = next((t for t in json.loads(definition)["added_tokens"] if t["special"] and not t["single_word"] and not t["normalized"]), None)
+        self.mark, self.mark_id = (special["content"], special["id"]) if special else (None, None)
+        self.encode = PieceEncoder(self._encode_pieces).encode if cuts_at_spaces(definition) else self._encode
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str], together: int = 1000) -> list[bytes]:
+        """The same for short pieces, many of them in one text: a special token between two parts keeps them apart."""
+        found = []
+        for k in range(0, len(pieces), together):
+            some = pieces[k : k + together]
+            if not self.mark or any(self.mark in p for p in some):
+                found += self._encode(some)
+                continue
+            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.r_[np.flatnonzero(ids == self.mark_id), len(ids)]
+            data = ids.tobytes()
+            found += [data[4 * i : 4 * j] for i, j in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
+        return found
