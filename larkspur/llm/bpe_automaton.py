@@ -62,10 +62,11 @@ class TokenAutomaton:
             self.ids.append(vocabulary[left + right])
             names[left + right] = label[texts[-1]] = state
         self.states = label
-        lengths: dict[bytes, set[int]] = {}
+        self.long: dict[bytes, set[int]] = {}
         for text in texts:
-            lengths.setdefault(text[:2], set()).add(len(text))
-        self.lengths = {k: sorted(v | {1}, reverse=True) for k, v in lengths.items()}
+            if len(text) > 3:
+                self.long.setdefault(text[:4], set()).add(len(text))
+        self.lengths: dict[bytes, list[int]] = {}
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.labels = {i: t for i, t in zip(self.ids, texts)} | {i: t.encode() for t, i in self.special.items()}
         self.packed = [np.uint32(max(i, 0)).tobytes() for i in self.ids]
@@ -88,27 +89,36 @@ class TokenAutomaton:
                 v = self.first[v]
 
     def _arc(self, u: int, v: int) -> bool:
-        known = self.arcs.get((u, v))
-        if known is None:
-            if len(self.arcs) > 2_000_000:
-                self.arcs.clear()
-            known = self.arcs[u, v] = self._passable(u, v, len(self.first))
-        return known
+        """The same once all gadgets are laid, entered in the transition table."""
+        if len(self.arcs) > 2_000_000:
+            self.arcs.clear()
+        found = self.arcs[u, v] = self._passable(u, v, len(self.first))
+        return found
+
+    def _reach(self, start: bytes) -> list[int]:
+        """Lengths of the tokens that begin like ``start`` (up to four bytes of a text), longest first."""
+        if len(self.lengths) > 1_000_000:
+            self.lengths.clear()
+        short = [n for n in range(min(3, len(start)), 0, -1) if start[:n] in self.states]
+        found = self.lengths[start] = sorted(self.long.get(start, ()), reverse=True) + short
+        return found
 
     def word(self, text: bytes) -> list[int]:
         """The states on the only accepted path that spells ``text``: the longest arc first, back from dead ends."""
-        path, at, dead, size = [], 0, set(), len(text)
-        states, lengths, cut = self.states, self.lengths, size + 1
+        path, last, at, dead, size = [], None, 0, set(), len(text)
+        states, lengths, arcs, cut = self.states, self.lengths, self.arcs, size + 1
         while at < size:
-            for n in lengths.get(text[at : at + 2], (1,)):
-                if n < cut and at + n not in dead and (s := states.get(text[at : at + n])) is not None and at + n <= size and (not path or self._arc(path[-1], s)):
-                    path.append(s)
-                    at, cut = at + n, size + 1
-                    break
+            start = text[at : at + 4]
+            for n in lengths.get(start) or self._reach(start):
+                if n < cut and (s := states.get(text[at : at + n])) is not None and at + n <= size and at + n not in dead:
+                    if last is None or (arcs[last, s] if (last, s) in arcs else self._arc(last, s)):
+                        path.append(s)
+                        last, at, cut = s, at + n, size + 1
+                        break
             else:
                 dead.add(at)
                 cut = self._size(path.pop())
-                at -= cut
+                last, at = path[-1] if path else None, at - cut
         return path
 
     def _size(self, state: int) -> int:
