@@ -76,12 +76,12 @@ def state_bins(col: str, width: float, size: int = 4, prefix: str = "s") -> list
     return [F.floor(F.element_at(F.col(col), i + 1) / F.lit(width)).cast("bigint").alias(f"{prefix}{i}") for i in range(size)]
 
 
-def fitted_q(transitions: DataFrame, gamma: float, rounds: int, width: float, checkpoint_every: int = 5) -> DataFrame:
+def fitted_q(transitions: DataFrame, gamma: float, rounds: int, width: float, checkpoint_every: int = 5, actions: int = 2) -> DataFrame:
     """Fitted Q iteration over binned states: ``rounds`` Bellman backups of a (bin, action) table.
 
     Q0 is 0. In a round each transition's target is its reward when done,
-    else reward + gamma * max over actions of Q(next bin) (0 for a bin never
-    seen as a state); Q(bin, action) is the mean target. Because the target is
+    else reward + gamma * max over both actions of Q(next bin), where an
+    action never seen in a bin counts 0; Q(bin, action) is the mean target. Because the target is
     linear in the previous Q, the transitions are first folded into
     (bin, action) totals and (bin, action, next bin) edge counts; each round
     is then a join of the edges with the per-bin maxima and one aggregation.
@@ -111,9 +111,10 @@ def fitted_q(transitions: DataFrame, gamma: float, rounds: int, width: float, ch
     totals = totals.checkpoint()
     edges = edges.checkpoint()
     q = totals.select(*s, "action", "n", F.lit(0.0).alias("q"))
+    best_value = F.when(F.count("q") < actions, F.greatest(F.max("q"), F.lit(0.0))).otherwise(F.max("q"))
     held = None
     for i in range(rounds):
-        best = q.groupBy(*s).agg(F.max("q").alias("_v")).select(*[F.col(c).alias(m) for c, m in zip(s, n)], "_v")
+        best = q.groupBy(*s).agg(best_value.alias("_v")).select(*[F.col(c).alias(m) for c, m in zip(s, n)], "_v")
         backed = (
             edges.join(best, n, "left")
             .groupBy(*s, "action")

@@ -191,7 +191,7 @@ def _fitted_q_sql(gamma: float = GAMMA, rounds: int = FQ_ROUNDS, width: float =
              "q0 AS (SELECT s0, s1, s2, s3, action, count(*) AS n, 0.0 AS q FROM b GROUP BY ALL)"]
     for i in range(1, rounds + 1):
         parts.append(
-            f"""v{i} AS (SELECT s0, s1, s2, s3, max(q) AS v FROM q{i - 1} GROUP BY ALL),
+            f"""v{i} AS (SELECT s0, s1, s2, s3, CASE WHEN count(*) < 2 THEN greatest(max(q), 0.0) ELSE max(q) END AS v FROM q{i - 1} GROUP BY ALL),
 q{i} AS (SELECT b.s0, b.s1, b.s2, b.s3, b.action, count(*) AS n,
                avg(CASE WHEN b.done THEN b.reward ELSE b.reward + {gamma} * coalesce(v.v, 0.0) END) AS q
         FROM b LEFT JOIN v{i} v ON v.s0 = b.n0 AND v.s1 = b.n1 AND v.s2 = b.n2 AND v.s3 = b.n3

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larkspur.operators.replay import td_targets, trailing_mean_by_number
+from larkspur.operators.replay import fitted_q, td_targets, trailing_mean_by_number
 from larkspur.plans import cartpole, training
 from larkspur.sources.progress_log import parse_records, split_records
 from tests.conftest import assert_matches_sql
@@ -91,3 +91,12 @@ def test_ingest_writes_side_output(spark, small, tmp_path):
     total = split_records(spark.read.parquet(f"{small}/training_log.parquet")).count()
     assert parsed + unparsed == total
     assert spark.read.parquet(f"{out}/unparsed_counts").agg(F.sum("n_unparsed")).first()[0] == (unparsed or None)
+
+
+def test_fitted_q_counts_an_unseen_action_as_zero(spark):
+    """A next state whose only seen action has a negative value passes on 0, that of the action never tried."""
+    rows = [([0.5] * 4, 0, 1.0, [1.5] * 4, False), ([1.5] * 4, 1, -10.0, [2.5] * 4, True), ([3.5] * 4, 0, 1.0, [4.5] * 4, False)]
+    rows += [([4.5] * 4, a, -4.0 - a, [5.5] * 4, True) for a in (0, 1)]
+    df = spark.createDataFrame(rows, "state array<double>, action int, reward double, next_state array<double>, done boolean")
+    found = {(r["s0"], r["action"]): r["q"] for r in fitted_q(df, gamma=0.5, rounds=3, width=1.0).collect()}
+    assert found == {(0, 0): 1.0, (1, 1): -10.0, (3, 0): -1.0, (4, 0): -4.0, (4, 1): -5.0}
