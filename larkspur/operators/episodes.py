@@ -241,3 +241,26 @@ def linear_policy(state: Column, weights: Sequence[Sequence[float]], low: float,
     lin = F.array(*linear)
     scaled = F.transform(lin, lambda v: F.lit(low) + F.lit(high - low) / (F.lit(1.0) + F.exp(-v)))
     return lin, scaled
+
+
+def layered_network(inputs: Column, layers: Sequence[Sequence[Sequence[float]]]) -> Column:
+    """Outputs of a dense network without biases: ``layers[n][i][j]`` weighs input i for output j.
+
+    Negative values between layers become 0; the last layer is linear. Every
+    layer is one ``transform`` over its weights, so the row stays in the JVM.
+    """
+
+    def dense(weights: Sequence[Sequence[float]], last: bool):
+        by_output = F.array(*[F.array(*[F.lit(float(w)) for w in column]) for column in zip(*weights)])
+
+        def outputs(x: Column) -> Column:
+            total = lambda w: F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+            return F.transform(by_output, total if last else lambda w: F.greatest(total(w), F.lit(0.0)))
+
+        return outputs
+
+    values = inputs
+    for n, weights in enumerate(layers):
+        # the one-element array gives the layer's inputs a name, so they are worked out once per row
+        values = F.element_at(F.transform(F.array(values), dense(weights, n + 1 == len(layers))), 1)
+    return values

@@ -6,9 +6,12 @@ step) dropped (``cartpole_transitions``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.operators.episodes import layered_network
 from larkspur.operators.ordering import sample_per_group
 from larkspur.operators.replay import (
     TRANSITION_KEYS,
@@ -94,6 +97,22 @@ FROM t
 """
 
 
+def patterned_weights(sizes: Sequence[int] = (4, 24, 24, 2)) -> list[list[list[float]]]:
+    """Stand-in network weights between layers of ``sizes``: (((i + 2 j) mod 5) - 2) / 10 from input i to output j."""
+    return [[[((i + 2 * j) % 5 - 2) / 10 for j in range(b)] for i in range(a)] for a, b in zip(sizes, sizes[1:])]
+
+
+def cartpole_network_actions(spark: SparkSession, folder: str, layers: Sequence[Sequence[Sequence[float]]] | None = None) -> DataFrame:
+    """Each logged state scored by a layered network: its action values, its choice, and whether that was taken."""
+    t = cartpole_transitions(spark, folder)
+    scored = t.withColumn("network_q", layered_network(F.col("state"), layers or patterned_weights()))
+    return scored.select(
+        "run_id", F.col("episode").cast("int"), F.col("step").cast("int"), "network_q",
+        greedy_action(F.col("network_q")).cast("int").alias("network_action"),
+        (F.col("action") == greedy_action(F.col("network_q"))).alias("agrees"),
+    )
+
+
 def cartpole_exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per episode: the scheduled exploration rate at its start beside the share of non-greedy actions.
 

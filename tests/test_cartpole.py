@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.operators.episodes import layered_network
 from larkspur.operators.replay import fitted_q, td_targets, trailing_mean_by_number
 from larkspur.plans import cartpole, training
 from larkspur.sources.progress_log import parse_records, split_records
@@ -100,3 +102,23 @@ def test_fitted_q_counts_an_unseen_action_as_zero(spark):
     df = spark.createDataFrame(rows, "state array<double>, action int, reward double, next_state array<double>, done boolean")
     found = {(r["s0"], r["action"]): r["q"] for r in fitted_q(df, gamma=0.5, rounds=3, width=1.0).collect()}
     assert found == {(0, 0): 1.0, (1, 1): -10.0, (3, 0): -1.0, (4, 0): -4.0, (4, 1): -5.0}
+
+
+def test_network_gives_known_outputs(spark, small):
+    rows = [([1.0, -2.0, 3.0, -4.0],), ([2.0, -4.0, 6.0, -8.0],), ([0.0] * 4,)]
+    df = spark.createDataFrame(rows, "state array<double>")
+    found = [r["q"] for r in df.select(layered_network(F.col("state"), cartpole.patterned_weights()).alias("q")).collect()]
+    assert found[0] == pytest.approx([0.345, -0.06]) and found[1] == pytest.approx([0.69, -0.12]) and found[2] == [0.0, 0.0]
+
+
+def test_network_actions_equal_numpy(spark, small):
+    states = {(r["run_id"], r["episode"], r["step"]): r for r in cartpole.cartpole_transitions(spark, small).collect()}
+    rows = cartpole.cartpole_network_actions(spark, small).collect()
+    assert len(rows) == len(states)
+    for r in rows:
+        logged = states[r["run_id"], r["episode"], r["step"]]
+        x = np.array(logged["state"])
+        for n, w in enumerate(cartpole.patterned_weights()):
+            x = x @ np.array(w) if n == 2 else np.maximum(x @ np.array(w), 0)
+        assert r["network_q"] == pytest.approx(x.tolist(), abs=1e-12)
+        assert r["network_action"] == int(np.argmax(r["network_q"])) and r["agrees"] == (logged["action"] == r["network_action"])

@@ -166,3 +166,15 @@ def test_customer_segmentation_sizes_sum_to_kept_rows(spark, small, tmp_path):
     kept = spend.spend_outlier_free(spark, small).count()
     assert sum(r["n_rows"] for r in out) == kept
     assert [r["segment"] for r in sorted(out, key=lambda r: r["segment"])][0] == "Segment 0"
+
+
+def test_segment_profile_sets_centres_beside_the_population(spark, small):
+    rows = segments.segment_population_profile(spark, small).collect()
+    customers = spark.read.parquet(f"{small}/customer_spend.parquet").toPandas()
+    clusters = segments.spend_kmeans(spark, small).groupBy("cluster").count().collect()
+    assert len(rows) == 12 and {(r["segment"], r["n_customers"]) for r in rows} == {(r["cluster"], r["count"]) for r in clusters}
+    for r in rows:
+        own = customers[r["feature"]].dropna().astype(float)
+        assert r["mean"] == pytest.approx(own.mean()) and r["median"] == pytest.approx(own.median())
+        assert r["diff_median"] == pytest.approx(r["centre"] - r["median"]) and r["above_median"] == (r["centre"] > r["median"])
+        assert own.min() <= r["centre"] <= own.max()
