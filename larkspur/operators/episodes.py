@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.operators.ordering import running_before, running_counts
+
 POSE = ["x", "y", "z", "phi", "theta", "psi"]
 VELOCITIES = ["x_velocity", "y_velocity", "z_velocity", "phi_velocity", "theta_velocity", "psi_velocity"]
 ROTORS = ["rotor_speed1", "rotor_speed2", "rotor_speed3", "rotor_speed4"]
@@ -186,27 +188,34 @@ def build_transitions(steps: DataFrame, ended: DataFrame, repeat: int = 3, pose_
     )
 
 
-def running_best(df: DataFrame, keys: Sequence[str], order: str, score: str) -> DataFrame:
-    """Best score so far, and whether the row strictly beat every earlier row (the first row does)."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    best = F.max(score).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    before = F.max(score).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return df.withColumn("best_so_far", best).withColumn(
-        "improved", F.when(before.isNull(), F.lit(True)).otherwise(F.col(score) > before)
-    )
+def running_best(df: DataFrame, key: str, order: str, score: str) -> DataFrame:
+    """Best score so far, and whether the row strictly beat every earlier row (the first row does).
+
+    A key's rows are spread over many tasks, so one run may hold most episodes.
+    """
+    rows = running_before(df, key, order, score, F.max, F.greatest, None)
+    return rows.withColumn("best_so_far", F.greatest("_before", score)).withColumn(
+        "improved", F.when(F.col("_before").isNull(), F.lit(True)).otherwise(F.col(score) > F.col("_before"))
+    ).drop("_before")
+
 
+def centered_mean(df: DataFrame, key: str, order: str, col: str, n: int = 21, block: int = 4096) -> DataFrame:
+    """Centred ``n``-row moving sum / n over positions 0..m-1; missing rows count 0; the last n//2+1 rows are cut.
 
-def centered_mean(df: DataFrame, keys: Sequence[str], order: str, col: str, n: int = 21) -> DataFrame:
-    """Centred ``n``-row moving sum / n over positions 0..m-1; missing rows count 0; the last n//2+1 rows are cut."""
+    Windows run over blocks of ``block`` positions, each with a copy of the
+    ``n // 2`` rows on either side, so no task needs a whole key.
+    """
     half = n // 2
-    w = Window.partitionBy(*keys).orderBy(order)
-    whole = Window.partitionBy(*keys)
-    out = (
-        df.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
-        .withColumn("_m", F.count(F.lit(1)).over(whole))
-        .withColumn("smoothed", F.sum(col).over(w.rowsBetween(-half, half)) / F.lit(float(n)))
+    numbered = running_counts(df.withColumn("_one", F.lit(1)), key, order, "_one").withColumn("position", F.col("_before").cast("int"))
+    reached = F.array_distinct(F.array(*[F.floor((F.col("position") + d) / block) for d in (-half, 0, half)]))
+    near = Window.partitionBy(key, "_block").orderBy("position").rowsBetween(-half, half)
+    smoothed = (
+        numbered.withColumn("_block", F.explode(reached))
+        .withColumn("smoothed", F.sum(col).over(near) / F.lit(float(n)))
+        .filter(F.col("_block") == F.floor(F.col("position") / block))
     )
-    return out.filter(F.col("position") <= F.col("_m") - (half + 2)).drop("_m")
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
+    return smoothed.join(sizes, key).filter(F.col("position") <= F.col("_m") - (half + 2)).drop("_m", "_one", "_before", "_block")
 
 
 def trailing_mean(df: DataFrame, keys: Sequence[str], order: str, col: str, n: int = 10) -> DataFrame:

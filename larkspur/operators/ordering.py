@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larkspur.functions.columns import seeded_hash
@@ -90,39 +91,36 @@ def renumber_rows(df: DataFrame, order: Sequence[OrderKey], name: str = "positio
     )
 
 
-def running_counts(counts: DataFrame, key: str, order: Sequence[str], count: str = "_cnt") -> DataFrame:
-    """Add ``_before``: the sum of ``count`` over rows of the same ``key`` earlier in ``order``.
+def running_before(
+    rows: DataFrame, key: str, order: str | Sequence[OrderKey], value: str,
+    total: Callable[[Column], Column] = F.sum, add: Callable[[Column, Column], Column] = operator.add, none: object = 0,
+) -> DataFrame:
+    """Add ``_before``: the ``total`` of ``value`` over rows of the same ``key`` earlier in ``order``, ``none`` for the first.
 
-    (key, order) must be unique and non-NULL. Rows are bucketed on (key,
-    order) so a key holding most of the rows still spreads over many tasks;
-    each bucket sums its own rows, and the total of earlier buckets of the same
-    key is added from an offsets table of at most (buckets + keys) rows.
+    ``add`` joins two totals. (key, order) must be unique and non-NULL. Rows are
+    bucketed on (key, order) so a key holding most of the rows still spreads over
+    many tasks; each bucket totals its own rows, and the total of earlier buckets
+    of the same key is added from an offsets table of at most (buckets + keys) rows.
     """
-    order = [order] if isinstance(order, str) else list(order)
-    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = counts.withColumn("_b", order_buckets(counts, [key, *order], parts))
-    local = base.withColumn(
-        "_local",
-        F.coalesce(
-            F.sum(count).over(
-                Window.partitionBy("_b", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    totals = base.groupBy("_b", key).agg(F.sum(count).alias("_part"))
+    specs = _order_specs([order] if isinstance(order, str) else order)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = rows.withColumn("_b", order_buckets(rows, [key, *specs], parts))
+
+    def earlier(column: str, window: WindowSpec) -> Column:
+        return F.coalesce(total(F.col(column)).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(none))
+
+    local = base.withColumn("_local", earlier(value, Window.partitionBy("_b", key).orderBy(*_sort_cols(specs))))
+    totals = base.groupBy("_b", key).agg(total(F.col(value)).alias("_part"))
     offsets = totals.select(
-        F.col("_b").alias("_ob"),
-        F.col(key).alias("_okey"),
-        F.coalesce(
-            F.sum("_part").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+        F.col("_b").alias("_ob"), F.col(key).alias("_okey"), earlier("_part", Window.partitionBy(key).orderBy("_b")).alias("_off")
     )
     joined = local.join(offsets, (F.col("_b") == F.col("_ob")) & (F.col(key) == F.col("_okey")))
-    return joined.withColumn("_before", (F.col("_off") + F.col("_local")).cast("bigint")).drop(
-        "_b", "_ob", "_okey", "_local", "_off"
-    )
+    return joined.withColumn("_before", add(F.col("_off"), F.col("_local"))).drop("_b", "_ob", "_okey", "_local", "_off")
+
+
+def running_counts(counts: DataFrame, key: str, order: str | Sequence[OrderKey], count: str = "_cnt") -> DataFrame:
+    """Add ``_before``: the sum of the whole numbers ``count`` over rows of the same ``key`` earlier in ``order``."""
+    return running_before(counts, key, order, count).withColumn("_before", F.col("_before").cast("bigint"))
 
 
 def exact_split(df: DataFrame, key: str, seed: int, test_share: float, name: str = "split") -> DataFrame:
@@ -169,9 +167,9 @@ def cumulative_weight(df: DataFrame, order: Sequence[str], col: str, name: str =
     """Add ``name``: the running total of ``col`` in ``order`` over the whole table.
 
     ``order`` must be total and non-NULL. The total of earlier rows comes from
-    ``running_counts`` on range buckets, so no window holds the whole table in
+    ``running_before`` on range buckets, so no window holds the whole table in
     one partition.
     """
     keyed = df.withColumn("_all", F.lit(0)).withColumn("_w", F.coalesce(F.col(col).cast("double"), F.lit(0.0)))
-    out = running_counts(keyed, "_all", list(order), "_w")
+    out = running_before(keyed, "_all", list(order), "_w", none=0.0)
     return out.withColumn(name, F.col("_before") + F.col("_w")).drop("_all", "_w", "_before")

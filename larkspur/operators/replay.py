@@ -142,11 +142,15 @@ def exploration_rates(t: Column, floor_steps: int = 919) -> tuple[Column, Column
     return rate_exp, rate_pow
 
 
-def newest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "recency") -> DataFrame:
-    """The ``n`` first rows of each group in ``order``, numbered from 1.
+def newest_transitions(transitions: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest transitions of each run by (episode, step), with ``recency`` from 1.
 
-    ``row_number <= n`` lets Spark keep only ``n`` candidates per group in
-    every map task before the shuffle, so a hot group sends a bounded amount.
+    The steps of all later episodes are counted first, so only episodes that
+    reach into the newest ``n`` rows are read whole, each in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int")).filter(F.col(name) <= n)
+    episode = ["run_id", "episode"]
+    sizes = transitions.groupBy(*episode).agg(F.count(F.lit(1)).alias("_size"))
+    later = running_counts(sizes, "run_id", [("episode", False)], "_size").filter(F.col("_before") < n).drop("_size")
+    newest_first = Window.partitionBy(*episode).orderBy(F.col("step").desc())
+    numbered = transitions.join(later, episode).withColumn("recency", (F.col("_before") + F.row_number().over(newest_first)).cast("int"))
+    return numbered.filter(F.col("recency") <= n).drop("_before")

@@ -19,7 +19,7 @@ from larkspur.operators.replay import (
     exploration_rates,
     fitted_q,
     greedy_action,
-    newest_per_group,
+    newest_transitions,
     prefix_counts,
     td_targets,
 )
@@ -168,8 +168,7 @@ _ALL_COLUMNS = ["run_id", "episode", "step", "state", "action", "reward", "next_
 
 def cartpole_recent_transitions(spark: SparkSession, folder: str, n: int = HISTORY_SIZE) -> DataFrame:
     """The newest ``n`` distinct transitions of each run by (episode, step), numbered by recency."""
-    t = cartpole_transitions(spark, folder)
-    kept = newest_per_group(t, ["run_id"], [F.col("episode").desc(), F.col("step").desc()], n)
+    kept = newest_transitions(cartpole_transitions(spark, folder), n)
     return kept.select(
         "run_id", F.col("episode").cast("int"), F.col("step").cast("int"), "state", F.col("action").cast("int"),
         "reward", "next_state", "done", "q_values", "logged_at", "recency",

@@ -7,7 +7,7 @@ curves and the policy comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,9 +154,14 @@ def episode_scores(spark: SparkSession, folder: str) -> DataFrame:
     return log_report(spark, folder).select("run_id", "episode", F.col("total_reward").alias("score"))
 
 
+def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``episode_scores`` from the written report, for jobs that read the scores several times."""
+    return flight_log_report(spark, folder).select("run_id", "episode", F.col("total_reward").alias("score"))
+
+
 def flight_running_best(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, each episode's score beside the best so far and whether it strictly improved."""
-    return running_best(episode_scores(spark, folder), ["run_id"], "episode", "score").select(
+    return running_best(stored_scores(spark, folder), "run_id", "episode", "score").select(
         "run_id", "episode", "score", "best_so_far", "improved"
     )
 
@@ -173,7 +178,7 @@ FROM sc
 
 def flight_centered_reward(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, a centred 21-episode moving average of scores, zero-padded at the start."""
-    return centered_mean(episode_scores(spark, folder), ["run_id"], "episode", "score", 21).select(
+    return centered_mean(stored_scores(spark, folder), "run_id", "episode", "score", 21).select(
         "run_id", "position", "episode", "smoothed"
     )
 
@@ -202,52 +207,39 @@ GROUP BY run_id
 def flight_extents(spark: SparkSession, folder: str) -> DataFrame:
     """Min, max, count and ticks at a bound of every measurement, per policy and over all ticks ('all').
 
-    Each distinct tick is unpivoted and emitted twice, under its policy and
-    under 'all'; one aggregation gives the extents, and a broadcast join of
-    those (groups x measurements rows) counts the ticks sitting at a bound.
+    One aggregation finds every extent per policy; those few rows are joined
+    back to count the ticks at a bound, and the rows for 'all' follow from both.
     """
-    ticks = flight_ticks(spark, folder)
-    long = ticks.select("policy", *[F.col(c).cast("double").alias(c) for c in MEASUREMENTS]).unpivot(
-        ["policy"], MEASUREMENTS, "column_name", "value"
-    )
-    both = long.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(False).alias("_all"), F.col("policy")),
-                F.struct(F.lit(True).alias("_all"), F.lit("all").alias("policy")),
-            )
-        ).alias("g"),
-        "column_name",
-        "value",
-    ).select("g._all", "g.policy", "column_name", "value")
-    stats = both.groupBy("_all", "policy", "column_name").agg(
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.count("value").alias("n")
-    )
-    bounds = stats.select(
-        F.col("_all").alias("_s_all"), F.col("policy").alias("_s_policy"), F.col("column_name").alias("_s_col"),
-        F.col("min_value").alias("_lo"), F.col("max_value").alias("_hi"),
+    ticks = flight_ticks(spark, folder).select("policy", *[F.col(c).cast("double").alias(c) for c in MEASUREMENTS])
+    extents = ticks.groupBy("policy").agg(
+        *[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).alias(c) for c in MEASUREMENTS]
     )
-    cond = (
-        (F.col("_all") == F.col("_s_all"))
-        & F.col("policy").eqNullSafe(F.col("_s_policy"))
-        & (F.col("column_name") == F.col("_s_col"))
+    overall = extents.groupBy().agg(
+        *[F.struct(F.min(f"{c}.lo").alias("lo"), F.max(f"{c}.hi").alias("hi")).alias(c) for c in MEASUREMENTS]
     )
-    at_bound = (
-        both.join(F.broadcast(bounds), cond)
-        .groupBy("_all", "policy", "column_name")
-        .agg(F.sum(F.when((F.col("value") == F.col("_lo")) | (F.col("value") == F.col("_hi")), 1).otherwise(0)).alias("n_at_bound"))
+    bounds = extents.select(F.col("policy").alias("_policy"), F.struct(*MEASUREMENTS).alias("own")).join(
+        overall.select(F.struct(*MEASUREMENTS).alias("every"))
     )
-    joined = stats.join(
-        at_bound.select(
-            F.col("_all").alias("_a_all"), F.col("policy").alias("_a_policy"), F.col("column_name").alias("_a_col"), "n_at_bound"
-        ),
-        (F.col("_all") == F.col("_a_all")) & F.col("policy").eqNullSafe(F.col("_a_policy")) & (F.col("column_name") == F.col("_a_col")),
-        "left",
-    )
-    return joined.select(
-        "policy", "column_name", "min_value", "max_value", F.col("n").cast("bigint"),
-        F.coalesce("n_at_bound", F.lit(0)).cast("bigint").alias("n_at_bound"),
+
+    def at_bound(c: str, side: str) -> Column:
+        return F.count_if((F.col(c) == F.col(f"{side}.{c}.lo")) | (F.col(c) == F.col(f"{side}.{c}.hi")))
+
+    facts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.first(f"own.{c}").alias("own"), at_bound(c, "own").alias("own_at_bound"),
+            F.first(f"every.{c}").alias("every"), at_bound(c, "every").alias("every_at_bound"),
+        )
+        for c in MEASUREMENTS
+    ]
+    counted = ticks.join(bounds, F.col("policy").eqNullSafe(F.col("_policy"))).groupBy("policy").agg(F.array(*facts).alias("facts"))
+    rows = counted.select("policy", F.inline("facts"))
+    own = rows.select("policy", "column_name", F.col("own.lo").alias("min_value"), F.col("own.hi").alias("max_value"), "own.n", F.col("own_at_bound").alias("n_at_bound"))
+    every = rows.groupBy(F.lit("all").alias("policy"), "column_name").agg(
+        F.first("every.lo").alias("min_value"), F.first("every.hi").alias("max_value"),
+        F.sum("own.n").alias("n"), F.sum("every_at_bound").alias("n_at_bound"),
     )
+    return own.unionByName(every)
 
 
 FLIGHT_EXTENTS_SQL = _TICKS_SQL + ",\nl AS (" + " UNION ALL ".join(

@@ -10,22 +10,21 @@ samples use.
 
 from __future__ import annotations
 
-import math
-
+import json
 import time
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.functions.columns import income_class, income_label, seeded_hash
-from larkspur.operators.boosting import BoostedModel, BoostSpec, fit_boosted, row_scorer
+from larkspur.operators.boosting import BoostedModel, BoostSpec, Stump, fit_boosted, row_scorer
 from larkspur.operators.features import (
     CENSUS_CATEGORIES,
     CENSUS_NUMERIC,
@@ -34,6 +33,7 @@ from larkspur.operators.features import (
     census_space,
     fit_feature_space,
 )
+from larkspur.operators.kernel_svm import KernelSvm, fit_kernel_svm
 from larkspur.operators.metrics import binary_metrics, scores, threshold_curve
 from larkspur.operators.ordering import exact_split, renumber_rows
 from larkspur.operators.profile import histogram
@@ -54,10 +54,11 @@ BETA = 0.5
 GRID_ROUNDS = [50, 100, 200, 300]
 GRID_RATES = [1.0, 0.1, 0.01]
 DEFAULT_ROUNDS, DEFAULT_RATE = 50, 1.0
-# Random Fourier features standing in for the RBF kernel of the support vector classifier.
-RFF_DIMENSION = 500
+# Randomly drawn rows through which the RBF kernel of the support vector classifier is approximated.
+SVM_LANDMARKS = 500
 SVM_C = 1.0
-SVM_PARTITION_BYTES = 64 * 1024 * 1024
+# Most training rows the support vector classifier learns from.
+SVM_ROWS = 40_000
 
 CENSUS_SCHEMA = T.StructType(
     [
@@ -323,63 +324,9 @@ def predict_tree(model, df: DataFrame) -> DataFrame:
     return model.transform(df.withColumn("v", array_to_vector("x"))).withColumn("prediction", F.col("prediction").cast("int"))
 
 
-@dataclass
-class FourierSvm:
-    """Random Fourier features of an RBF kernel feeding a linear soft-margin classifier."""
-
-    weights: np.ndarray
-    offsets: np.ndarray
-    model: object = None
-
-    def features(self, df: DataFrame) -> DataFrame:
-        w, b = self.weights, self.offsets
-        scale = np.sqrt(2.0 / w.shape[1])
-        schema = T.StructType(df.schema.fields + [T.StructField("z", T.ArrayType(T.DoubleType()))])
-
-        def run(batches):
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = np.stack(pdf["x"].to_numpy()).astype(float)
-                z = scale * np.cos(x @ w + b)
-                pdf = pdf.copy()
-                pdf["z"] = list(z)
-                yield pdf
-
-        return df.mapInPandas(run, schema).withColumn("zv", array_to_vector("z"))
-
-
-def fit_svm(train: DataFrame, n_features: int, c: float = SVM_C, dim: int = RFF_DIMENSION, seed: int = FOLD_SEED) -> FourierSvm:
-    """RBF-kernel SVM approximated by ``dim`` random Fourier features (gamma = 1 / n_features).
-
-    ``LinearSVC`` minimises mean hinge loss + regParam/2 |w|^2, which equals the
-    C-weighted soft margin with regParam = 1 / (C n).
-    """
-    gamma = 1.0 / n_features
-    rng = np.random.default_rng(seed)
-    svm = FourierSvm(rng.normal(0.0, np.sqrt(2 * gamma), (n_features, dim)), rng.uniform(0, 2 * np.pi, dim))
-    # The optimiser reads the random features once per iteration, so they are computed once and kept:
-    # only the label and the feature vector, in as many partitions as SVM_PARTITION_BYTES of them need.
-    # Each iteration is one job over those partitions; more of them than the data needs only adds
-    # per-task cost, while large inputs still get one task per SVM_PARTITION_BYTES.
-    n = train.count()
-    parts = max(1, math.ceil(n * (dim + 2) * 8 / SVM_PARTITION_BYTES))
-    data = (
-        svm.features(train.coalesce(parts))
-        .select(F.col("label").cast("double").alias("label"), "zv")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    data.count()
-    svm.model = LinearSVC(
-        featuresCol="zv", labelCol="label", predictionCol="prediction", regParam=1.0 / (c * n), maxIter=300,
-        standardization=True, tol=1e-8,
-    ).fit(data)
-    data.unpersist()
-    return svm
-
-
-def predict_svm(svm: FourierSvm, df: DataFrame) -> DataFrame:
-    return svm.model.transform(svm.features(df)).withColumn("prediction", F.col("prediction").cast("int"))
+def fit_svm(train: DataFrame, n_features: int, c: float = SVM_C, landmarks: int = SVM_LANDMARKS, most_rows: int = SVM_ROWS) -> KernelSvm:
+    """RBF-kernel SVM through ``landmarks`` random rows, gamma = 1 / n_features, learned from at most ``most_rows`` rows."""
+    return fit_kernel_svm(train, "record_id", 1.0 / n_features, c, landmarks, most_rows, FOLD_SEED)
 
 
 def fit_default_boosted(p: Prepared, rounds: int = DEFAULT_ROUNDS, rate: float = DEFAULT_RATE, **kw) -> BoostedModel:
@@ -414,6 +361,39 @@ def income_adaboost_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, feature string, threshold double, accuracy double, f_score double")
 
 
+def donor_prospects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Everyone in the census, ranked by how likely they earn over 50K, so that the likeliest donors are written to first.
+
+    The fitted encoding and the fifty-round boosted model are stored under
+    ``out_dir``, read back, and applied to every row, labelled or not; rows are
+    ranked by score, ties by record_id.
+    """
+    out_dir = out_dir or work_dir(spark, "donor_prospects")
+    p = prepare(spark, folder)
+    store_model(spark, f"{out_dir}/model", p.space, fit_default_boosted(p))
+    space, model = load_model(spark, f"{out_dir}/model")
+    rows = census_prepared(census(spark, folder)).select("record_id", space.vector("x"))
+    rows.select("record_id", model.score_column("x").alias("score")).write.parquet(f"{out_dir}/scores")
+    ranked = renumber_rows(spark.read.parquet(f"{out_dir}/scores"), [("score", False), "record_id"], "before")
+    return ranked.select(
+        "record_id", "score", (F.col("score") > 0).cast("int").alias("prediction"), (F.col("before") + 1).alias("rank")
+    )
+
+
+def store_model(spark: SparkSession, path: str, space: FeatureSpace, model: BoostedModel) -> None:
+    """Write a fitted encoding and boosted model as one row of JSON text."""
+    row = (json.dumps(asdict(space)), json.dumps(asdict(model)))
+    spark.createDataFrame([row], "space string, model string").write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[FeatureSpace, BoostedModel]:
+    """The encoding and model that ``store_model`` wrote."""
+    row = spark.read.parquet(path).first()
+    space, model = json.loads(row["space"]), json.loads(row["model"])
+    model["stumps"] = [Stump(**stump) for stump in model["stumps"]]
+    return FeatureSpace(**space), BoostedModel(**model)
+
+
 def income_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F0.5 of the fifty-round boosted model at every distinct test score.
 
@@ -428,11 +408,11 @@ def income_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def income_svm_model(spark: SparkSession, folder: str) -> DataFrame:
-    """RBF-kernel SVM through 500 random Fourier features: test accuracy and F0.5."""
+    """RBF-kernel SVM, approximated through 500 random rows: test accuracy and F0.5."""
     p = prepare(spark, folder)
     svm = fit_svm(p.train, len(p.names))
     n_train = p.train.count()
-    n, acc, f = scores(predict_svm(svm, p.test), beta=BETA)
+    n, acc, f = scores(svm.predict(p.test), beta=BETA)
     return spark.createDataFrame([(n_train, n, acc, f)], "n_train bigint, n_test bigint, accuracy double, f_score double")
 
 
@@ -455,7 +435,7 @@ def income_learning_curve(spark: SparkSession, folder: str, first_scored: int =
                 predict = lambda df, m=model: predict_boosted(m, df)
             else:
                 model = fit_svm(sample, len(p.names))
-                predict = lambda df, m=model: predict_svm(m, df)
+                predict = model.predict
             fit_s = time.time() - t0
             t1 = time.time()
             _, test_acc, test_f = scores(predict(p.test), beta=BETA)
@@ -561,7 +541,7 @@ def income_model_selection(spark: SparkSession, folder: str, out_dir: str | None
     _, acc, f = scores(predict_tree(tree, p.test), beta=BETA)
     rows.append(("tree", acc, f, n_all))
     svm = fit_svm(p.train, n_all)
-    _, acc, f = scores(predict_svm(svm, p.test), beta=BETA)
+    _, acc, f = scores(svm.predict(p.test), beta=BETA)
     rows.append(("svm", acc, f, n_all))
     g = boosted_grid(p)
     untuned = g.full[DEFAULT_RATE].prefix(DEFAULT_ROUNDS)

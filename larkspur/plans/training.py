@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.operators.replay import prefix_counts, trailing_mean_by_number
+from larkspur.plans.cartpole import CARTPOLE_EPISODE_RETURNS_SQL, cartpole_episode_returns
 from larkspur.session import work_dir
 from larkspur.sources.progress_log import RECORD_PATTERN, parse_records, split_records
 from larkspur.tables import read_table
@@ -87,3 +88,36 @@ num AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY episode, line_
 m AS (SELECT *, avg(total_reward) OVER (PARTITION BY run_id ORDER BY record_number ROWS BETWEEN {TRAILING_WINDOW - 1} PRECEDING AND CURRENT ROW) AS trailing_mean FROM num)
 SELECT run_id, CAST(record_number AS INTEGER) AS record_number, episode, trailing_mean FROM m WHERE record_number >= {TRAILING_WINDOW}
 """
+
+
+def training_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Printed progress beside the logged transitions, per run and episode found on either side.
+
+    An episode printed more than once counts with its last record. Records
+    that don't parse count nowhere.
+    """
+    logged = cartpole_episode_returns(spark, folder).select(
+        "run_id", "episode", F.col("n_steps").alias("logged_steps"), F.col("total_reward").alias("logged_reward"), "ended"
+    )
+    printed = progress_records(spark, folder).groupBy("run_id", "episode").agg(
+        F.count(F.lit(1)).alias("n_printed"),
+        F.max_by("total_reward", F.struct("line_id", "position")).alias("printed_reward"),
+    )
+    found_in = F.when(F.col("n_printed").isNull(), "transitions").when(F.col("logged_steps").isNull(), "training_log").otherwise("both")
+    return logged.join(printed, ["run_id", "episode"], "full_outer").select(
+        "run_id", "episode", found_in.alias("found_in"), "logged_steps", "logged_reward", "ended",
+        F.coalesce("n_printed", F.lit(0)).alias("n_printed"), "printed_reward",
+        (F.col("printed_reward") - F.col("logged_reward")).alias("difference"),
+    )
+
+
+TRAINING_LOG_RECONCILIATION_SQL = f"""
+WITH printed AS (SELECT run_id, episode, count(*) AS n, arg_max(total_reward, (line_id, position)) AS reward
+                 FROM ({TRAINING_LOG_INGEST_SQL}) GROUP BY run_id, episode),
+logged AS ({CARTPOLE_EPISODE_RETURNS_SQL})
+SELECT run_id, episode,
+       CASE WHEN p.n IS NULL THEN 'transitions' WHEN l.n_steps IS NULL THEN 'training_log' ELSE 'both' END AS found_in,
+       l.n_steps AS logged_steps, l.total_reward AS logged_reward, l.ended, coalesce(p.n, 0) AS n_printed,
+       p.reward AS printed_reward, p.reward - l.total_reward AS difference
+FROM logged l FULL JOIN printed p USING (run_id, episode)
+"""

@@ -41,7 +41,7 @@ def test_reward_known_answers(spark):
 
 def test_centered_mean_known_answer(spark):
     df = spark.createDataFrame([(1, e, 1.0) for e in range(40)], "run long, ep int, score double")
-    rows = sorted(centered_mean(df, ["run"], "ep", "score").collect(), key=lambda r: r["position"])
+    rows = sorted(centered_mean(df, "run", "ep", "score").collect(), key=lambda r: r["position"])
     assert len(rows) == 29
     assert rows[0]["smoothed"] == pytest.approx(11 / 21)
     assert all(r["smoothed"] == pytest.approx(1.0) for r in rows[10:])
@@ -49,7 +49,7 @@ def test_centered_mean_known_answer(spark):
 
 def test_running_best_ties_are_not_improvements(spark):
     df = spark.createDataFrame([(1, 1, 5.0), (1, 4, 5.0), (1, 9, 7.0), (1, 12, 3.0)], "run long, ep int, score double")
-    rows = sorted(running_best(df, ["run"], "ep", "score").collect(), key=lambda r: r["ep"])
+    rows = sorted(running_best(df, "run", "ep", "score").collect(), key=lambda r: r["ep"])
     assert [r["improved"] for r in rows] == [True, False, True, False]
     assert [r["best_so_far"] for r in rows] == [5.0, 5.0, 7.0, 7.0]
 
