@@ -7,10 +7,12 @@ curves and the policy comparison.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.operators.actor_critic import ActorCritic, critic_targets
 from larkspur.operators.episodes import (
     POSE,
     ROTORS,
@@ -298,6 +300,19 @@ def flight_policy_scores(spark: SparkSession, folder: str, weights=None, low: fl
     return steps.select("run_id", "episode", "step", lin.alias("linear"), scaled.alias("scaled"))
 
 
+def check_networks(state: int = 18, action: int = 4) -> ActorCritic:
+    """Stand-in actor and critic networks whose layers all hold ``policy_weights``."""
+    def layers(*sizes: int) -> list[np.ndarray]:
+        return [np.array(policy_weights(a, b)) for a, b in zip(sizes, sizes[1:])]
+
+    return ActorCritic(layers(state, 32, 64, 32, action), layers(state, 32, 64), layers(action, 32, 64), *layers(64, 1))
+
+
+def flight_critic_targets(spark: SparkSession, folder: str, networks: ActorCritic | None = None, gamma: float = 0.99) -> DataFrame:
+    """The critic's value of every logged flight transition beside its training target."""
+    return critic_targets(flight_transitions(spark, folder), networks or check_networks(), gamma)
+
+
 def _policy_scores_sql() -> str:
     w = policy_weights()
     lins = [" + ".join(f"state[{i + 1}] * {w[i][j]}" for i in range(18)) for j in range(4)]

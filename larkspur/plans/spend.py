@@ -7,6 +7,8 @@ because the logarithm is undefined there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,17 +209,17 @@ FROM k WHERE customer_id NOT IN (SELECT customer_id FROM r)
 """
 
 
+def tracked_customers(customers: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """The customers at ``positions`` in customer_id order, counted on from the start past the end."""
+    n = customers.count()
+    wanted = sorted({p % n for p in positions}) if n else []
+    return renumber_rows(customers, ["customer_id"], "position", n=n).filter(F.col("position").isin(wanted))
+
+
 def spend_vs_population(spark: SparkSession, folder: str, positions=TRACKED_POSITIONS) -> DataFrame:
     """Three tracked customers' spends beside each column's mean and median over all rows."""
     df = spend(spark, folder)
-    n = df.count()
-    if n == 0:
-        return spark.createDataFrame(
-            [], "position int, customer_id bigint, feature string, value double, mean double, median double, "
-            "diff_mean double, diff_median double, above_median boolean"
-        )
-    wanted = sorted({p % n for p in positions})
-    tracked = renumber_rows(df, ["customer_id"], "position").filter(F.col("position").isin(wanted))
+    tracked = tracked_customers(df, positions)
     tracked_long = to_long(tracked, ["position", "customer_id"], COLS, "feature", "value")
     means = to_long(df, [], COLS, "feature", "value").groupBy("feature").agg(F.avg("value").alias("mean"))
     medians = exact_quantiles(to_long(df, [], COLS, "feature", "value"), "feature", "value", [0.5]).select(
