@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -57,9 +58,15 @@ DEFAULT_ROUNDS, DEFAULT_RATE = 50, 1.0
 # Randomly drawn rows through which the RBF kernel of the support vector classifier is approximated.
 SVM_LANDMARKS = 500
 SVM_C = 1.0
+# Settings tried when another learner than the boosted one is tuned: tree depth and least rows in a leaf; C and the factor of gamma.
+TREE_GRID = [(depth, least) for depth in (5, 10, 20, 30) for least in (1, 10, 50)]
+SVM_GRID = [(c, factor) for c in (0.1, 1.0, 10.0, 100.0) for factor in (0.3, 1.0, 3.0)]
 # Most training rows the support vector classifier learns from.
 SVM_ROWS = 40_000
 
+# Adds a 0/1 column ``prediction`` to rows with features ``x``.
+Predict = Callable[[DataFrame], DataFrame]
+
 CENSUS_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.LongType()),
@@ -311,11 +318,11 @@ def _evaluate_boosted(data: DataFrame, jobs: list[tuple[object, BoostedModel, in
     return out
 
 
-def fit_tree(train: DataFrame, max_depth: int = 30, max_bins: int = 1024):
-    """Gini decision tree as deep as MLlib allows; enough bins that every distinct scaled value is a split candidate."""
+def fit_tree(train: DataFrame, max_depth: int = 30, max_bins: int = 1024, least_rows: int = 1):
+    """Gini decision tree, by default as deep as MLlib allows; a feature with more values than bins is split at quantiles."""
     tree = DecisionTreeClassifier(
         featuresCol="v", labelCol="label", predictionCol="prediction", impurity="gini",
-        maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1, minInfoGain=0.0, seed=SPLIT_SEED,
+        maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=least_rows, minInfoGain=0.0, seed=SPLIT_SEED,
     )
     return tree.fit(train.withColumn("v", array_to_vector("x")).withColumn("label", F.col("label").cast("double")))
 
@@ -523,36 +530,74 @@ def income_top_feature_refit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "variant string, n_features int, accuracy double, f_score double")
 
 
+def tune_boosted(p: Prepared) -> list[tuple]:
+    """(model, accuracy, F0.5, features) on test rows of the tuned boosted model and of its refit on its top five features."""
+    g = boosted_grid(p)
+    n, rate = g.best
+    tuned = g.full[rate].prefix(n)
+    idx = [p.names.index(name) for name, _ in top_features(tuned)]
+    top5 = fit_boosted(p.train, [BoostSpec(rate, n, features=idx)], p.names)[0]
+    res = _evaluate_boosted(p.test, [("tuned", tuned, None, None), ("top5", top5, None, None)])
+    return [("tuned", *res["tuned"][1:], len(p.names)), ("top5", *res["top5"][1:], len(idx))]
+
+
+def tune_by_folds(p: Prepared, fit: Callable[..., Predict], grid: Sequence[tuple]) -> list[tuple]:
+    """The same for any learner: ``fit(rows, *setting)`` learns and returns a function that adds ``prediction``.
+
+    The setting with the best mean F0.5 over the folds wins. A feature's
+    importance is the number of training rows whose prediction changes when the
+    feature is set to 0.
+    """
+    def fold_score(setting: tuple) -> float:
+        folds = [(p.train.filter(F.col("fold") != k), p.train.filter(F.col("fold") == k)) for k in range(FOLDS)]
+        return float(np.mean([scores(fit(rest, *setting)(held), beta=BETA)[2] for rest, held in folds]))
+
+    best = max(grid, key=fold_score)
+    predict = fit(p.train, *best)
+    _, acc, f = scores(predict(p.test), beta=BETA)
+    without = F.transform("x", lambda v, i: F.when(i == F.col("feature"), 0.0).otherwise(v))
+    features = F.explode(F.sequence(F.lit(0), F.lit(len(p.names) - 1)))
+    changed = predict(predict(p.train).withColumnRenamed("prediction", "before").withColumn("feature", features).withColumn("x", without))
+    counts = changed.groupBy("feature").agg(F.count_if(F.col("prediction") != F.col("before")).alias("n"))
+    idx = [r["feature"] for r in counts.orderBy(F.col("n").desc(), "feature").limit(5).collect()]
+    only = F.array(*[F.element_at("x", i + 1) for i in idx])
+    _, acc5, f5 = scores(fit(p.train.withColumn("x", only), *best)(p.test.withColumn("x", only)), beta=BETA)
+    return [("tuned", acc, f, len(p.names)), ("top5", acc5, f5, len(idx))]
+
+
+def tree_predictor(rows: DataFrame, depth: int, least_rows: int) -> Predict:
+    model = fit_tree(rows, max_depth=depth, least_rows=least_rows)
+    return lambda df: predict_tree(model, df).drop("v", "rawPrediction", "probability")
+
+
+def svm_predictor(rows: DataFrame, c: float, gamma: float) -> Predict:
+    return fit_kernel_svm(rows, "record_id", gamma, c, SVM_LANDMARKS, SVM_ROWS, FOLD_SEED).predict
+
+
 def income_model_selection(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The whole comparison: naive, tree, boosted and SVM on test rows, then the tuned winner and its top-5 refit.
 
-    Boosted stumps are tuned over the 4 x 3 grid by 3-fold F0.5; when another
-    learner scores higher untuned, it is still reported, and the tuned and
-    top-5 rows are the boosted ones. The per-model score table is written as
-    Parquet under ``out_dir`` and returned read back.
+    The learner with the best untuned F0.5 is tuned over 4 x 3 settings by
+    3-fold F0.5. The per-model score table is written as Parquet under
+    ``out_dir`` and returned read back.
     """
     out_dir = out_dir or work_dir(spark, "income_model_selection")
     p = prepare(spark, folder)
-    n_all = len(p.names)
-    rows = []
-    _, acc, f = scores(p.test.withColumn("prediction", F.lit(1)), beta=BETA)
-    rows.append(("naive", acc, f, 0))
-    tree = fit_tree(p.train)
-    _, acc, f = scores(predict_tree(tree, p.test), beta=BETA)
-    rows.append(("tree", acc, f, n_all))
-    svm = fit_svm(p.train, n_all)
-    _, acc, f = scores(svm.predict(p.test), beta=BETA)
-    rows.append(("svm", acc, f, n_all))
-    g = boosted_grid(p)
-    untuned = g.full[DEFAULT_RATE].prefix(DEFAULT_ROUNDS)
-    tuned = g.full[g.best[1]].prefix(g.best[0])
-    names = [name for name, _ in top_features(tuned)]
-    idx = [p.names.index(name) for name in names]
-    top5 = fit_boosted(p.train, [BoostSpec(g.best[1], g.best[0], features=idx)], p.names)[0]
-    res = _evaluate_boosted(p.test, [("boosted", untuned, None, None), ("tuned", tuned, None, None), ("top5", top5, None, None)])
-    rows.append(("boosted", res["boosted"][1], res["boosted"][2], n_all))
-    rows.append(("tuned", res["tuned"][1], res["tuned"][2], n_all))
-    rows.append(("top5", res["top5"][1], res["top5"][2], len(idx)))
+    boosted = fit_default_boosted(p)
+    predictions = {
+        "naive": p.test.withColumn("prediction", F.lit(1)),
+        "tree": predict_tree(fit_tree(p.train), p.test),
+        "boosted": predict_boosted(boosted, p.test),
+        "svm": fit_svm(p.train, len(p.names)).predict(p.test),
+    }
+    rows = [(name, *scores(df, beta=BETA)[1:], len(p.names) if name != "naive" else 0) for name, df in predictions.items()]
+    winner = max(rows[1:], key=lambda row: row[2])[0]
+    if winner == "boosted":
+        rows += tune_boosted(p)
+    elif winner == "tree":
+        rows += tune_by_folds(p, tree_predictor, TREE_GRID)
+    else:
+        rows += tune_by_folds(p, svm_predictor, [(c, g / len(p.names)) for c, g in SVM_GRID])
     table = spark.createDataFrame(rows, "model string, accuracy double, f_score double, n_features int")
     table.write.mode("overwrite").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from larkspur.operators.features import FeatureSpace
 from larkspur.operators.ordering import exact_split
 from larkspur.plans import income
 from tests.conftest import assert_matches_sql
@@ -57,3 +59,17 @@ def test_threshold_curve_agrees_with_the_boosted_model(spark, small):
         assert math.isclose(at_zero.f_score, model.f_score, abs_tol=1e-12)
     else:
         assert model.f_score == 0.0
+
+
+def test_any_learner_can_be_tuned(spark):
+    draw = random.Random(2)
+    rows = []
+    for i in range(400):
+        x = [draw.random() for _ in range(7)]
+        rows.append((i, int(x[2] + x[5] > 1), x, i % 3, i))
+    data = spark.createDataFrame(rows, "record_id long, label int, x array<double>, fold int, position long")
+    p = income.Prepared(FeatureSpace([f"f{i}" for i in range(7)], {}, []), data.filter("position < 300"), data.filter("position >= 300"))
+    for fit, grid in ((income.tree_predictor, [(1, 50), (8, 1)]), (income.svm_predictor, [(0.001, 0.001), (10.0, 0.5)])):
+        tuned, top = income.tune_by_folds(p, fit, grid)
+        assert tuned[0] == "tuned" and tuned[2] > 0.8 and tuned[3] == 7
+        assert top[0] == "top5" and top[2] > 0.8 and top[3] == 5
