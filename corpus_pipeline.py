@@ -22,7 +22,7 @@ from larkspur.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the line rules."""
+    """Documents that pass the line rules, without the lines that fail them."""
     return keep_clean(docs)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.words import WordHasher, rows_where, slices, text_bytes, windows
+from larkspur.llm.words import WordHasher, slices, text_bytes, windows
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\x0c"
@@ -70,10 +70,11 @@ class LineRules:
 
 
 def measure(hasher: WordHasher, rules: LineRules, text: bytes) -> tuple[int, int, int, int, int, int, bytes]:
-    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, words of passing lines, and those lines."""
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, words of passing lines, and the text without failing lines."""
     hashes = hasher.words(text)
-    lines = [(line, parts) for line in text.split(b"\n") if (parts := line.split())]
-    left = [(line, len(parts)) for line, parts in lines if rules.passes(line, parts)]
+    every = [(line, line.split()) for line in text.split(b"\n")]
+    lines = [(line, parts) for line, parts in every if parts]
+    left = [(line, len(parts)) for line, parts in every if not parts or rules.passes(line, parts)]
     repeated = 0
     if len(runs := windows(hashes, 8)) > 1:
         _, place, counts = np.unique(runs, return_inverse=True, return_counts=True)
@@ -130,7 +131,7 @@ def judge_lines(docs: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
 
     Words are runs of characters other than ASCII white space. ``base_failed``
     marks texts of too few words and those with too many words in 8-word runs
-    that occur twice. ``cleaned`` holds the lines that pass. ``kept`` is true
+    that occur twice. ``cleaned`` holds the lines that pass and the blank ones. ``kept`` is true
     for texts that pass the base limits and don't lose too many of their words
     with the failing lines. Null and empty texts have no words and aren't kept;
     null and repeated doc_ids get their own rows; other columns are ignored.
@@ -140,12 +141,22 @@ def judge_lines(docs: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that ``judge_lines`` would keep."""
-    hashers: list[WordHasher] = []
+    """The rows of ``docs`` that ``judge_lines`` would keep, without the lines that fail.
 
-    def judge(text: bytes) -> bool:
-        if not hashers:
-            hashers.append(WordHasher())
-        return rules.judge(hashers[0], text)[-1]
+    Other lines, blank ones too, and other columns stay as they are, except
+    that ``n_chars``, if there is one, counts the characters that are left.
+    """
 
-    return rows_where(docs, judge)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in slices(batches, "text"):
+            at, texts = batch.schema.get_field_index("text"), text_bytes(batch.column("text"))
+            found = [rules.judge(hasher, t or b"") for t in texts]
+            cleaned = pa.array([None if t is None else f[6] for t, f in zip(texts, found)], pa.binary())
+            batch = batch.set_column(at, batch.schema.field(at), cleaned.cast(batch.schema.field(at).type))
+            yield batch.filter(pa.array([f[-1] for f in found], pa.bool_()))
+
+    kept = docs.mapInArrow(run, docs.schema)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

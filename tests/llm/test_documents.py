@@ -26,10 +26,19 @@ def test_line_rules_keep_prose_and_reject_lost_texts(spark):
     docs = documents(spark, texts)
     kept = [r["doc_id"] for r in judge_lines(docs).orderBy("doc_id").collect() if r["kept"]]
     assert kept == [0, 1, 9]
-    assert sorted(map(tuple, keep_clean(docs).collect())) == [(i, texts[i], "clash", None) for i in kept]
+    assert sorted(map(tuple, keep_clean(docs).collect())) == [(i, GOOD, "clash", None) for i in kept]
     assert judge_lines(docs.limit(0)).count() == 0
 
 
+def test_failing_lines_leave_kept_texts(spark):
+    text = f"Home | News | Sport | Help |\n{GOOD}\n\n  \nÉté.\nWe use cookies.\nBye!\nAll rights reserved.\n"
+    docs = spark.createDataFrame([(text, 1, len(text)), (None, 2, 0)], "text string, doc_id long, n_chars int")
+    left = f"{GOOD}\n\n  \nÉté.\nBye!\n"
+    assert [tuple(r) for r in keep_clean(docs).collect()] == [(left, 1, len(left))]
+    assert keep_clean(docs).schema["n_chars"].dataType == docs.schema["n_chars"].dataType
+    assert judge_lines(docs).where("doc_id = 1").first()["cleaned"] == left
+
+
 def test_languages_of_new_texts(spark):
     draw = random.Random(4)
     parts = {"aa": ["sho", "wen", "tha", "ing"], "bb": ["üch", "keit", "ße", "ver"]}
