@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkspur.llm.staging import staged
 from larkspur.llm.words import slices
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -124,15 +125,48 @@ def _predict(model: ByteNetwork | None) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def equal_share(counts: list[int], most: int) -> int:
+    """The greatest n for which n of each group, or all of a smaller one, make up ``most`` or fewer; at least 1."""
+    share, left = 0, most
+    for i, count in enumerate(sorted(counts)):
+        share = left // (len(counts) - i)
+        if count > share:
+            break
+        left -= count
+    return max(1, share)
+
+
 def learn_languages(labelled: DataFrame, most_rows: int = 2000, most_chars: int = 20_000, **options) -> ByteNetwork | None:
-    """Fit on at most ``most_rows`` rows (text, lang), spread by a hash of the text; None without labelled text.
+    """Fit on at most ``most_rows`` different texts of the rows (text, lang); None without labelled text.
+
+    Every language gives equally many texts, or all it has, chosen by a hash.
+    Copies count once, under their commonest label. Only with more languages
+    than ``most_rows`` do the rarest give none.
 
-    The fit's memory is bounded: of a longer text it learns from the first
-    ``most_chars`` characters. Prediction always reads whole texts.
+    The fit's memory is bounded: of a longer text it learns from
+    ``most_chars`` characters in a row, from a place that the hash chooses.
+    Prediction always reads whole texts.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text != '' and lang is not null")
-    rows = labelled.select(F.substring("text", 1, most_chars).alias("text"), "lang", F.xxhash64("text").alias("h")).orderBy("h", "lang").limit(most_rows).collect()
-    return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], **options) if rows else None
+    labelled = labelled.withColumn("h", F.xxhash64("text"))
+    texts = staged(labelled.groupBy("h").agg(F.mode("lang", deterministic=True).alias("lang")), "labelled")
+    counts = dict(map(tuple, texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_rows).collect()))
+    if not counts:
+        return None
+    share = equal_share(list(counts.values()), most_rows)
+    # Of a large language only a few times its share reaches the driver; fewer than the share is as good as impossible.
+    sizes = texts.sparkSession.createDataFrame([(k, (3 * share + 50) / n) for k, n in counts.items()], "lang string, part double")
+    near = texts.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("h"), F.lit(1 << 30)) < F.col("part") * (1 << 30))
+    chosen: dict[str, list[int]] = {}
+    for r in near.select("lang", "h").collect():
+        chosen.setdefault(r["lang"], []).append(r["h"])
+    languages = {h: name for name, hashes in chosen.items() for h in sorted(hashes)[:share]}
+
+    wanted = texts.sparkSession.createDataFrame([(h,) for h in languages], "h long")
+    start = F.pmod("h", F.greatest(F.char_length("text") - most_chars + 1, F.lit(1))).cast("int") + 1
+    parts = labelled.join(F.broadcast(wanted), "h").select("h", F.col("text").substr(start, F.lit(most_chars)).alias("text"))
+    rows = sorted(parts.groupBy("h").agg(F.min("text").alias("text")).collect())
+    return train([r["text"].encode() for r in rows], [languages[r["h"]] for r in rows], **options)
 
 
 def identify(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from larkspur.llm.chats import format_chats, loss_text, parse
-from larkspur.llm.language import identify, learn_languages
+from larkspur.llm.language import equal_share, identify, learn_languages
 from larkspur.llm.quality_model import keep_good, learn_quality, score_quality
 from larkspur.llm.quality_rules import judge_lines, keep_clean
 from larkspur.llm.vector_search import greatest_products
@@ -50,6 +50,24 @@ def test_languages_of_new_texts(spark):
     assert [r["lang_pred"] for r in identify(documents(spark, ["words"]), none).collect()] == ["und"]
 
 
+def test_rare_languages_and_ends_of_long_texts_are_learned(spark):
+    # Invented words: one large language with a text copied many times, a rare one, and one whose texts all start with filling.
+    draw = random.Random(6)
+    parts = {"common": ["sho", "wen", "tha", "ing"], "rare": ["üch", "keit", "ße", "ver"], "late": ["qzx", "xq", "jzj", "qj"]}
+    say = lambda k, n: " ".join(draw.choice(parts[k]) + draw.choice(parts[k]) for _ in range(n))
+    rows = [(say("common", 40), "common") for _ in range(1500)] + [(say("common", 40), "common")] * 500
+    rows += [(say("rare", 40), "rare") for _ in range(2)] + [("0 " * 300 + say("late", 2000), "late") for _ in range(8)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), most_rows=30, most_chars=500, steps=150)
+    assert model.languages == ["common", "late", "rare"]
+    new = [k for k in parts for _ in range(5)]
+    found = identify(documents(spark, [say(k, 40) for k in new]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == new
+
+
+def test_share_of_each_group():
+    assert [equal_share(c, 10) for c in ([100, 100], [1, 100, 100], [2, 3], [1] * 10, [5] * 20)] == [5, 4, 8, 1, 1]
+
+
 def test_quality_model_tells_classes_apart(spark):
     draw = random.Random(5)
     texts = [" ".join(draw.choice(GOOD.split()) + ("" if i % 3 else "&&&") for _ in range(30)) for i in range(240)] + [None, ""]
