@@ -2,10 +2,13 @@
 
 Every ``length``-byte string that starts in a document with a smaller doc_id is
 removed. Each such string is filed under its smallest short hash (the least of
-its ``SEED_BYTES``-byte strings), so equal strings always meet in one bucket:
+its ``SEED_BYTES``-byte strings), so equal strings always meet in one bucket.
+Strings under a hash that very many have, such as those around a common phrase,
+are dealt over the buckets by a hash of their own bytes instead:
 
 1. Documents are written in batches of a few MB. Each batch names the short
-   hashes it holds; those found in two documents or more are reported back.
+   hashes it holds and about how many strings each has; those found in two
+   documents or more are reported back, with a mark on the crowded ones.
 2. Only strings under such hashes travel. A bucket takes them batch by batch:
    a new batch gets a suffix array, which is merge-scanned against the arrays
    of the existing levels; levels of like size then merge into a larger one.
@@ -34,6 +37,8 @@ SEED_BYTES = 20
 BATCHES = "batch long, doc_ids array<long>, sizes array<long>, digests array<binary>, text binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 SPANS = "batch long, starts binary, stops binary"
+NAMED = "bucket long, batch long, tags binary, marks binary"
+SHARED = "batch long, bucket long, tags binary, crowded binary, size long"
 STRINGS = "bucket long, batch long, docs binary, starts binary, counts binary, text binary"
 
 
@@ -74,7 +79,15 @@ class Filing:
             span += step
         starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         counts = np.diff(np.r_[starts, count])
-        return starts, counts, least[starts], mix((sums[starts + counts + self.length - 1] - sums[starts]) * inverses[starts] + counts.astype(np.uint64))
+        return starts, counts, least[starts], self._contents(sums, inverses, starts, counts)
+
+    def _contents(self, sums: np.ndarray, inverses: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return mix((sums[starts + counts + self.length - 1] - sums[starts]) * inverses[starts] + counts.astype(np.uint64))
+
+    def singles(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first byte of every string of some runs, and a hash of each string's bytes."""
+        starts = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return starts, self._contents(*self.hasher.sums(data), starts, np.ones(len(starts), np.int64))
 
 
 def _texts(row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -96,15 +109,22 @@ def _tags(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _name_hashes(length: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each batch's hashes by bucket; a byte for each tells whether two documents hold it (lowest bit) and the number of different strings, rounded up to a power of two."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filing = Filing(length)
         for row in _rows(batches):
-            tags = np.sort(np.concatenate([np.unique(_tags(filing.runs(data)[2], buckets)) for _, _, data in _texts(row)]))
-            tags = tags[np.r_[np.ones(min(2, len(tags)), bool), tags[2:] != tags[:-2]]]  # two tell that two documents hold it
+            runs = [filing.runs(data)[1:] for _, _, data in _texts(row)]
+            tags, holders = np.unique(np.concatenate([np.unique(_tags(keys, buckets)) for _, keys, _ in runs]), return_counts=True)
+            if not len(tags):
+                continue
+            counts, keys, contents = (np.concatenate(p) for p in zip(*runs))
+            different = np.unique(contents, return_index=True)[1]
+            strings = np.bincount(np.searchsorted(tags, _tags(keys[different], buckets)), counts[different], len(tags))
+            marks = (np.ceil(np.log2(np.maximum(strings, 1))).astype(np.uint8) << 1) | (holders > 1)
             edges = np.searchsorted(tags, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
-            found = [(b, row["batch"], tags[i:j].astype(np.uint32).tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-            if found:
-                yield _record("bucket long, batch long, tags binary", *found)
+            found = [(b, row["batch"], tags[i:j].astype(np.uint32).tobytes(), marks[i:j].astype(np.uint8).tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+            yield _record(NAMED, *found)
 
     return run
 
@@ -121,36 +141,54 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield held
 
 
-def _shared_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _by_bucket(batches):
-        parts = [np.frombuffer(r["tags"], np.uint32) for r in rows]
-        every = np.sort(np.concatenate(parts))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
-        for row, part in zip(rows, parts):
-            own = np.intersect1d(part, shared)
-            if len(own):
-                yield _record("batch long, bucket long, tags binary", (row["batch"], row["bucket"], own.tobytes()))
+def _shared_hashes(length: int, most_strings: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each batch's hashes that two documents or more hold, whether over ``most_strings`` strings have them, and about how many bytes will travel."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_bucket(batches):
+            parts = [np.frombuffer(r["tags"], np.uint32) for r in rows]
+            marks = [np.frombuffer(r["marks"], np.uint8) for r in rows]
+            tags, place = np.unique(np.concatenate(parts), return_inverse=True)
+            every = np.concatenate(marks)
+            shared = np.bincount(place, 1 + (every & 1)) > 1
+            crowded = np.bincount(place, np.exp2((every >> 1).astype(float))) > most_strings
+            ends = np.cumsum([len(p) for p in parts])
+            for row, part, mark, at in zip(rows, parts, marks, np.split(place, ends[:-1])):
+                own = shared[at]
+                if own.any():
+                    spread = crowded[at[own]]
+                    size = length * int(2 * np.count_nonzero(~spread) + np.exp2((mark[own][spread] >> 1).astype(float)).sum())
+                    yield _record(SHARED, (row["batch"], row["bucket"], part[own].tobytes(), spread.tobytes(), size))
+
+    return run
 
 
 def _send_strings(length: int, buckets: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filing = Filing(length)
         for row in _rows(batches):
-            shared = np.sort(np.concatenate([np.frombuffer(s["tags"], np.uint32).astype(np.uint64) | np.uint64(s["bucket"] << 32) for s in row["shared"]]))
-            copies, held = set(row["copies"] or ()), []
-            for number, (doc, begin, data) in enumerate(_texts(row)):
+            parts = sorted(row["shared"], key=lambda s: s["bucket"])
+            shared = np.concatenate([np.frombuffer(s["tags"], np.uint32).astype(np.uint64) | np.uint64(s["bucket"] << 32) for s in parts])
+            crowded = np.concatenate([np.frombuffer(s["crowded"], bool) for s in parts])
+            copies, held, texts = set(row["copies"] or ()), [], list(_texts(row))
+            for number, (doc, begin, data) in enumerate(texts):
                 if number in copies:
                     continue
                 starts, counts, keys, contents = filing.runs(data)
                 tags = _tags(keys, buckets)
-                at = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, tags), len(shared) - 1)] == tags)
-                if len(at):
-                    sizes = counts[at] + length - 1
-                    places = np.repeat(starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    held.append((np.full(len(at), doc), starts[at] + begin, counts[at], mix(keys[at]) % np.uint64(targets), contents[at], data[places]))
+                place = np.minimum(np.searchsorted(shared, tags), len(shared) - 1)
+                found = shared[place] == tags
+                at, spread = np.flatnonzero(found & ~crowded[place]), np.flatnonzero(found & crowded[place])
+                starts, counts, keys, contents, runs = starts[at], counts[at], keys[at], contents[at], (starts[spread], counts[spread])
+                if len(spread):
+                    single, own = filing.singles(data, *runs)
+                    starts, counts = np.r_[starts, single], np.r_[counts, np.ones(len(single), np.int64)]
+                    keys, contents = np.r_[keys, own], np.r_[contents, own]
+                if len(starts):
+                    held.append((np.full(len(starts), doc), starts + begin, counts, mix(keys) % np.uint64(targets), contents))
             if not held:
                 continue
-            docs, starts, counts, bucket, contents, text = (np.concatenate(p) for p in zip(*held))
+            docs, starts, counts, bucket, contents = (np.concatenate(p) for p in zip(*held))
             # Of equal runs in a batch only those of the first document travel; the others are covered by it.
             order = np.lexsort((docs, contents))
             group = np.cumsum(np.r_[True, contents[order][1:] != contents[order][:-1]]) - 1
@@ -158,13 +196,19 @@ def _send_strings(length: int, buckets: int, targets: int) -> Callable[[Iterator
             later = np.zeros(len(docs), bool)
             later[order] = docs[order] > first
             if later.any():
-                yield _record(STRINGS, (int(bucket[0]), row["batch"], None, starts[later].tobytes(), counts[later].tobytes(), None))
-            begins = np.cumsum(counts + length - 1) - counts - length + 1
+                # Strings that overlap or touch are reported as one; such rows are dealt by batch.
+                at = np.flatnonzero(later)[np.argsort(starts[later])]
+                gone, ends = starts[at], np.maximum.accumulate(starts[at] + counts[at] + length - 1)
+                new = np.flatnonzero(np.r_[True, gone[1:] > ends[:-1]])
+                gone, ends = gone[new], ends[np.r_[new[1:], len(at)] - 1]
+                home = int(mix(np.array([row["batch"]], np.uint64))[0] % np.uint64(targets))
+                yield _record(STRINGS, (home, row["batch"], None, gone.tobytes(), (ends - gone - length + 1).tobytes(), None))
+            text = np.concatenate([data for _, _, data in texts])
             sent = np.flatnonzero(~later)
             sent = sent[np.argsort(bucket[sent], kind="stable")]
             for some in np.split(sent, np.flatnonzero(np.diff(bucket[sent])) + 1):
                 sizes = counts[some] + length - 1
-                places = np.repeat(begins[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                places = np.repeat(starts[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 yield _record(STRINGS, (int(bucket[some[0]]), row["batch"], docs[some].tobytes(), starts[some].tobytes(), counts[some].tobytes(), text[places].tobytes()))
 
     return run
@@ -226,12 +270,17 @@ def _match(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             if not sent:
                 continue
             family, number, edges = SuffixFamily(np.concatenate([np.repeat(d, c) for _, d, _, c, _ in sent])), 0, []
+            waiting: list[np.ndarray] = []
             for _, _, _, counts, text in sent:
                 # String i of a run begins i bytes into the run's text.
                 begins = np.repeat(np.arange(len(counts)) * (length - 1), counts) + np.arange(counts.sum())
                 strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)[begins]
-                family.add(strings.view(f"S{length}").ravel(), np.arange(number, number + len(begins)))
+                waiting.append(strings.view(f"S{length}").ravel())
                 edges.append((number, number := number + len(begins)))
+                # Small batches join the family together, so that fewer levels have to merge.
+                if (many := sum(map(len, waiting))) * 8 >= len(family.docs) or number == len(family.docs):
+                    family.add(np.concatenate(waiting), np.arange(number - many, number))
+                    waiting = []
             for (batch, _, starts, counts, _), (i, j) in zip(sent, edges):
                 run_of = np.repeat(np.arange(len(counts)), counts)
                 place = np.arange(j - i) - np.repeat(np.cumsum(counts) - counts, counts) + starts[run_of]
@@ -264,6 +313,18 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
+def strings_by_bucket(batches: DataFrame, copies: DataFrame, length: int, bucket_bytes: int, string_bytes: int) -> DataFrame:
+    """The strings that two documents or more may hold, in rows of one batch and bucket; equal strings have one bucket."""
+    buckets = 1 + (batches.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // bucket_bytes
+    whole = batches.select("batch", "doc_ids", "sizes", "text")
+    named = whole.mapInArrow(_name_hashes(length, buckets), NAMED)
+    shared = named.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_hashes(length, string_bytes // length), SHARED)
+    shared = staged(shared, "shared")
+    targets = 1 + (shared.agg(F.sum("size")).first()[0] or 0) // string_bytes
+    shared = shared.groupBy("batch").agg(F.collect_list(F.struct("bucket", "tags", "crowded")).alias("shared"))
+    return whole.join(shared, "batch").join(copies, "batch", "left").mapInArrow(_send_strings(length, buckets, targets), STRINGS)
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] = (), bucket_bytes: int = 32 << 20, string_bytes: int = 4 << 20) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining UTF-8 bytes) for every row of ``docs`` (doc_id: long, text: string).
 
@@ -277,7 +338,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
 
     The number of buckets follows the data: about ``bucket_bytes`` of text and
     ``string_bytes`` of travelling strings each. A passage common to very many
-    documents travels once per batch of documents, not once per document.
+    documents travels once per batch of documents, not once per document, and
+    the different strings around it are spread over the buckets.
     """
     rest = F.struct(F.lit(0).alias("_"), *carried).alias("rest")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), rest)
@@ -292,14 +354,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
     copies = texts.join(firsts, "digests").where("doc_ids > least").groupBy("batch").agg(F.collect_list("number").alias("copies"))
     copies = staged(copies, "copies")
 
-    buckets = 1 + (batches.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0) // bucket_bytes
-    named = batches.select("batch", "doc_ids", "sizes", "text").mapInArrow(_name_hashes(length, buckets), "bucket long, batch long, tags binary")
-    shared = staged(named.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared_hashes, "batch long, bucket long, tags binary"), "shared")
-    targets = 1 + (shared.agg(F.sum(F.octet_length("tags"))).first()[0] or 0) // 4 * (2 * length) // string_bytes
-    shared = shared.groupBy("batch").agg(F.collect_list(F.struct("bucket", "tags")).alias("shared"))
-
-    whole = batches.select("batch", "doc_ids", "sizes", "text")
-    strings = whole.join(shared, "batch").join(copies, "batch", "left").mapInArrow(_send_strings(length, buckets, targets), STRINGS)
+    strings = strings_by_bucket(batches, copies, length, bucket_bytes, string_bytes)
     spans = strings.repartition("bucket").sortWithinPartitions("bucket", "batch").mapInArrow(_match(length), SPANS)
     spans = staged(spans, "spans").groupBy("batch").agg(F.collect_list(F.struct("starts", "stops")).alias("spans"))
     whole = batches.select("batch", "doc_ids", "sizes", "text", "rest")

@@ -2,7 +2,11 @@
 
 import random
 
-from larkspur.llm.repeats import remove_repeats
+import pyarrow as pa
+import zstandard
+from pyspark.sql import functions as F
+
+from larkspur.llm.repeats import BATCHES, _record, remove_repeats, strings_by_bucket
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -45,6 +49,21 @@ def test_equals_brute_force(spark):
         assert sorted(((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got), key=repr) == brute(rows, length)
 
 
+def test_strings_around_a_common_phrase_are_spread_over_buckets(spark):
+    draw = random.Random(8)
+    rows = [(i, "".join(chr(draw.randrange(97, 123)) for _ in range(60)) + "a phrase of thirty-odd characters" + "".join(chr(draw.randrange(97, 123)) for _ in range(60)), None) for i in range(800)]
+    texts = [t.encode() for _, t, _ in rows]
+    batches = [_record(BATCHES, (b, list(range(b * 100, b * 100 + 100)), [len(t) for t in part], [b""] * 100, zstandard.compress(b"".join(part)))) for b, part in enumerate(texts[k : k + 100] for k in range(0, 800, 100))]
+    table = spark.createDataFrame(pa.Table.from_batches(batches))
+    copies = spark.createDataFrame([], "batch long, copies array<int>")
+    sent = strings_by_bucket(table, copies, 50, 1 << 20, 20_000).where("text is not null")
+    sizes = [r[0] for r in sent.groupBy("bucket").agg(F.sum(F.octet_length("counts") / 8 * 50)).collect()]
+    assert len(sizes) > 10 and max(sizes) < 3 * 20_000
+    docs = spark.createDataFrame(rows + [(900 + i, t[20:130], None) for i, t, _ in rows[:9]], SCHEMA).repartition(3)
+    got = remove_repeats(docs, string_bytes=20_000).collect()
+    assert sorted(((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got), key=repr) == brute([tuple(r) for r in docs.collect()], 50)
+
+
 def test_empty_table_null_and_repeated_ids(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "the same sixty characters stand in each of these documents, always"
