@@ -38,11 +38,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of 50 bytes or more that earlier documents hold; characters cut in two go too."""
+    """Documents without the passages of 50 bytes or more that earlier documents hold; characters cut in two go whole."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    left = remove_repeats(docs, length=50, carried=tuple(others))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    left = left.select("doc_id", text.alias("text"), *(f"rest.{c}" for c in others))
+    left = remove_repeats(docs, length=50, carried=tuple(others), whole_characters=True)
+    left = left.select("doc_id", F.col("kept").cast("string").alias("text"), *(f"rest.{c}" for c in others))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -293,7 +293,7 @@ def _match(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(whole_characters: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
@@ -307,6 +307,9 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             out = []
             for number, (doc, begin, data) in enumerate(_texts(row)):
                 gone = np.ones(len(data), bool) if number in copies else covered[begin : begin + len(data)]
+                if whole_characters and gone.any():
+                    character = np.cumsum((data & 0xC0) != 0x80)
+                    gone = np.bincount(character, gone)[character] > 0
                 out.append((doc, len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), data[~gone].tobytes()))
             yield _record(RESULT, *out).append_column("rest", pa.array(row["rest"], kind))
 
@@ -325,7 +328,7 @@ def strings_by_bucket(batches: DataFrame, copies: DataFrame, length: int, bucket
     return whole.join(shared, "batch").join(copies, "batch", "left").mapInArrow(_send_strings(length, buckets, targets), STRINGS)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] = (), bucket_bytes: int = 32 << 20, string_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] = (), bucket_bytes: int = 32 << 20, string_bytes: int = 4 << 20, whole_characters: bool = False) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining UTF-8 bytes) for every row of ``docs`` (doc_id: long, text: string).
 
     A byte goes if a ``length``-byte string that covers it also starts in a
@@ -334,7 +337,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
     empty. Texts with a null doc_id are returned whole and take no part. Rows
     that repeat a doc_id don't remove from each other. Columns named in
     ``carried`` come back as they are in struct ``rest``, and others are
-    ignored. ``kept`` may begin or end inside a character.
+    ignored. Characters can be cut in two; with ``whole_characters`` the rest of
+    such a character goes too, so that ``kept`` is valid text.
 
     The number of buckets follows the data: about ``bucket_bytes`` of text and
     ``string_bytes`` of travelling strings each. A passage common to very many
@@ -358,5 +362,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] =
     spans = strings.repartition("bucket").sortWithinPartitions("bucket", "batch").mapInArrow(_match(length), SPANS)
     spans = staged(spans, "spans").groupBy("batch").agg(F.collect_list(F.struct("starts", "stops")).alias("spans"))
     whole = batches.select("batch", "doc_ids", "sizes", "text", "rest")
-    cut = whole.join(spans, "batch", "left").join(copies, "batch", "left").mapInArrow(_cut(length), result).union(nameless)
+    cut = whole.join(spans, "batch", "left").join(copies, "batch", "left").mapInArrow(_cut(whole_characters), result).union(nameless)
     return cut if carried else cut.drop("rest")
