@@ -32,9 +32,17 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id; rows without doc_id go."""
-    first = near_copies(docs, words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near copies, the one with the smallest doc_id; rows without doc_id stay.
+
+    Rows that share a doc_id are documents of their own unless their texts are near copies.
+    """
+    named = docs.where("doc_id is not null").withColumn("row", F.xxhash64("doc_id", "text"))
+    found = near_copies(named.select(F.col("row").alias("doc_id"), "text"), words=5, percent=80)
+    found = found.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    members = named.select("row", "doc_id").distinct().join(found, "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    left = named.join(first, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return left.union(docs.where("doc_id is null"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
