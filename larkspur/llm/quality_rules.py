@@ -21,7 +21,7 @@ LETTERS = CAPITALS + bytes(range(97, 123))
 #: Bytes that continue a character in UTF-8, so what is left after deleting them counts characters.
 CONTINUED = bytes(range(0x80, 0xC0))
 #: What ends a sentence, also inside closing quotes and brackets.
-ENDS = tuple(x.encode() for x in ".!?:;…。！？\"'”’»)]")
+ENDS = tuple(x.encode() for x in ".!?:;…。！？।॥؟۔።\"'”’»)]")
 #: Marks that stand alone between the entries of a menu or a trail of pages.
 SEPARATORS = re.compile(" (?:[|>/•·»]|::|->) | [|>/•·»]$".encode())
 #: Phrases of page furniture, in lower case.
@@ -39,8 +39,9 @@ class LineRules:
     its words, symbols make up over ``symbols`` of its bytes, capitals over
     ``capitals`` of its letters (from ``least_words`` words on), exclamation
     marks follow over ``separators`` of its words, over ``stutter`` of its words
-    equal the word before, it is short and holds a boilerplate phrase, or it is
-    long and ends without a sentence mark.
+    equal the word before, it is short and holds a boilerplate phrase, it is
+    long and ends without a sentence mark, or its last ``unmarked_words`` words
+    hold no such mark, as in a list of keywords.
     """
 
     separators: float = 0.2
@@ -50,6 +51,7 @@ class LineRules:
     least_words: int = 4
     boilerplate_words: int = 20
     unended_words: int = 400
+    unmarked_words: int = 60
     kept_share: float = 0.5
 
     def passes(self, line: bytes, parts: list[bytes]) -> bool:
@@ -66,6 +68,8 @@ class LineRules:
                 return False
         if words <= self.boilerplate_words and BOILERPLATE.search(line.lower()):
             return False
+        if words >= self.unmarked_words and not any(p.endswith(ENDS) for p in reversed(parts[-self.unmarked_words :])):
+            return False
         return words < self.unended_words or line.rstrip(SPACES).endswith(ENDS)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from larkspur.llm.chats import format_chats, loss_text, parse
 from larkspur.llm.language import equal_share, identify, learn_languages
 from larkspur.llm.quality_model import keep_good, learn_quality, score_quality
-from larkspur.llm.quality_rules import judge_lines, keep_clean
+from larkspur.llm.quality_rules import LineRules, judge_lines, keep_clean
 from larkspur.llm.vector_search import greatest_products
 from pyspark.sql import functions as F
 
@@ -50,6 +50,13 @@ def test_languages_of_new_texts(spark):
     assert [r["lang_pred"] for r in identify(documents(spark, ["words"]), none).collect()] == ["und"]
 
 
+def test_long_lines_need_sentence_marks():
+    keywords = [f"word{i}".encode() for i in range(100)]
+    assert not LineRules().passes(b" ".join(keywords), keywords)
+    for marked in (keywords[:50], [*keywords[:70], b"end.", *keywords[70:]], [*keywords, "अंत।".encode()]):
+        assert LineRules().passes(b" ".join(marked), marked)
+
+
 def test_rare_languages_and_ends_of_long_texts_are_learned(spark):
     # Invented words: one large language with a text copied many times, a rare one, and one whose texts all start with filling.
     draw = random.Random(6)
