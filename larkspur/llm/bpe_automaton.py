@@ -21,20 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.tokens import PieceEncoder
+from larkspur.llm.tokens import PieceEncoder, byte_letters
 from larkspur.llm.words import slices
 
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in byte-level vocabulary files: itself where printable, else from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class TokenAutomaton:
     """Encodes and decodes with the merges of a byte-level BPE file; states are numbered bytes first, then merges."""
 

@@ -9,6 +9,7 @@ a sliding minimum, kept as a monotone queue (the suffix minima of the last
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.tokens import TextEncoder
+from larkspur.llm.tokens import byte_letters, text_encoder
 from larkspur.llm.words import slices
 
 CHUNK = 1 << 21
@@ -57,11 +58,47 @@ def window_cuts(costs: np.ndarray, length: int) -> np.ndarray:
     return np.array(cuts[::-1], np.int64)
 
 
+class SentenceEnds:
+    """Finds the ids after which a sentence ends: at a sentence mark and the closing quotes or brackets after it, or at a line break."""
+
+    MARK = re.compile("[.!?。！？।॥؟۔…\n][\"'”’»)\\]」』）]*$")
+    CLOSING = re.compile("[\"'”’»)\\]」』）]+$")
+
+    def __init__(self, vocabulary: dict[str, int], size: int):
+        letters = byte_letters()
+        self.texts = [b""] * size
+        for token, i in vocabulary.items():
+            token = token.removesuffix("</w>")
+            self.texts[i] = bytes(map(letters.__getitem__, token)) if all(map(letters.__contains__, token)) else token.encode()
+        self.marks = np.array([self._found(self.MARK.search, t) for t in self.texts])
+        self.closing = np.array([self._found(self.CLOSING.match, t) for t in self.texts])
+        # Tokens that begin within a character, whose meaning depends on the tokens before.
+        self.parts = np.array([0x80 <= t[0] < 0xC0 if t else False for t in self.texts])
+        self.joined: dict[bytes, tuple[bool, bool]] = {}
+
+    @staticmethod
+    def _found(search: Callable, text: bytes) -> bool:
+        return search(text.decode(errors="replace")) is not None
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        ends, closing = self.marks[ids], self.closing[ids]
+        for i in np.flatnonzero(self.parts[ids]).tolist():
+            text = b"".join([self.texts[k] for k in ids[max(0, i - 3) : i + 1]])[-8:]
+            if text not in self.joined:
+                self.joined[text] = self._found(self.MARK.search, text), self._found(self.CLOSING.search, text)
+            ends[i], closing[i] = self.joined[text]
+        for _ in range(2):
+            after = closing[1:] & ends[:-1]
+            ends[1:] |= after
+            ends[:-1] &= ~after
+        return ends
+
+
 def _pack(definition: str, end_id: int, length: int, sentence_cost: int, cut_cost: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
-        size = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-        closes = np.array([(encoder.tokenizer.id_to_token(i) or "").removesuffix("</w>").endswith((".", "!", "?", "。", "\n", "Ċ")) for i in range(size)])
+        encoder = text_encoder(definition)
+        vocabulary = encoder.tokenizer.get_vocab()
+        sentence_ends = SentenceEnds(vocabulary, max(*vocabulary.values(), end_id) + 1)
         sequence = TaskContext.get().partitionId() << 33
         # Of each waiting document: doc_id, its number of ids, how many were packed before, and the ids left.
         waiting: list[tuple[int | None, int, int, np.ndarray]] = []
@@ -71,7 +108,7 @@ def _pack(definition: str, end_id: int, length: int, sentence_cost: int, cut_cos
             ids = np.concatenate([w[3] for w in waiting])
             ends = np.cumsum([len(w[3]) for w in waiting])
             costs = np.full(len(ids) + 1, cut_cost, np.int64)
-            costs[1:][closes[ids]] = sentence_cost
+            costs[1:][sentence_ends(ids)] = sentence_cost
             costs[ends] = 0
             cuts = window_cuts(costs, length)
             if last:  # what is left fills sequences whose lengths are powers of two, which need no padding
@@ -101,7 +138,7 @@ def _pack(definition: str, end_id: int, length: int, sentence_cost: int, cut_cos
             waiting = [(w[0], w[1], w[2] + max(0, int(cuts[-1] - b)), w[3][max(0, int(cuts[-1] - b)) :]) for w, b in zip(waiting[first:], begins[first:])]
             return batch
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 16 << 20):
             texts = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             for doc, ids in zip(batch.column(0).to_pylist(), texts):
                 ids = np.frombuffer(ids + np.uint32(end_id).tobytes(), np.uint32)

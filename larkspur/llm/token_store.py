@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm.staging import staged
-from larkspur.llm.tokens import TextEncoder, largest_id
+from larkspur.llm.tokens import text_encoder, largest_id
 from larkspur.llm.words import slices
 
 LANES = 256
@@ -90,8 +90,8 @@ class Coder:
 
 def _tokenize(definition: str, end_id: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(definition), np.uint32(end_id).tobytes()
-        for batch in slices(batches, "text"):
+        encoder, end = text_encoder(definition), np.uint32(end_id).tobytes()
+        for batch in slices(batches, "text", 16 << 20):
             ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.frombuffer(i + end, np.uint32).astype(kind).tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
 

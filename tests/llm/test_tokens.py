@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from larkspur.llm.bpe_automaton import TokenAutomaton, encode_and_decode
-from larkspur.llm.packing import least_costs, pack
+from larkspur.llm.packing import SentenceEnds, least_costs, pack
 from larkspur.llm.token_store import Coder, read_tokens, write_tokens
 from larkspur.llm.tokens import PieceEncoder, TextEncoder, tokenizer_file
 from larkspur.session import work_dir
@@ -60,6 +60,16 @@ def test_least_costs_equal_the_plain_recurrence():
         assert least_costs(costs, length).tolist() == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_sentence_ends_in_several_scripts(name):
+    tokenizer = Tokenizer.from_str(tokenizer_file(name))
+    find = SentenceEnds(tokenizer.get_vocab(), tokenizer.get_vocab_size())
+    for text, last in (('He said "go." Then', '"'), ("Why (not?) Yes", ")"), ("这是一句话。下一句", "。"), ("यह एक वाक्य है। दूसरा", "।"), ("Plain end. More", ".")):
+        coded = tokenizer.encode(text, add_special_tokens=False)
+        found = np.flatnonzero(find(np.array(coded.ids, np.uint32)))
+        assert [text[: coded.offsets[i][1]].rstrip()[-1] for i in found] == [last], text
+
+
 def test_store_packing_and_round_trip_of_odd_rows(spark):
     definition = tokenizer_file("byte_bpe_50k.json")
     rows = [(4, "a b. c", "clash"), (None, "no id", None), (2, None, None), (4, "again", None), (9, "", None), (3, "long words. " * 2000, None)]
