@@ -16,12 +16,17 @@ from larkspur.llm.packing import pack
 from larkspur.llm.quality_model import QualityModel, learn_quality, score_quality
 from larkspur.llm.quality_rules import judge_lines
 from larkspur.llm.repeats import remove_repeats
+from larkspur.llm.runs import find_runs
 from larkspur.llm.token_store import read_tokens, write_tokens
 from larkspur.llm.tokens import tokenizer_file
 from larkspur.llm.vector_search import greatest_products
+from larkspur.llm.whitening import whiten
 from larkspur.session import work_dir
 from larkspur.tables import read_table
 
+#: Vectors without null, NaN or infinite entries; null vectors don't pass.
+FINITE = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+
 
 def held_out(doc_id: Column) -> Column:
     """A fifth of the documents, by a checksum of doc_id as text, from which nothing is learned."""
@@ -37,7 +42,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors, by integer inner product, of every fiftieth embedding."""
-    vectors = read_table(spark, folder, "embeddings").where("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    vectors = read_table(spark, folder, "embeddings").where(FINITE)
     vectors = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
     found = greatest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
@@ -103,3 +108,27 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words of each text, and digests of all its runs and of the text without their repetitions."""
+    found = find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = found.withColumn("longest", longest).withColumn("lines", F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        (-F.col("longest.shorter")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.shorter")).alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, rounded to 64ths, along the sixteen leading principal components of all distinct ones."""
+    vectors = read_table(spark, folder, "embeddings").where(FINITE)
+    return whiten(vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000).alias("vector")))
