@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from larkspur.llm.bpe_automaton import encode_and_decode
 from larkspur.llm.chats import format_chats, loss_text, parse
 from larkspur.llm.language import identify, learn_languages
+from larkspur.llm.language_model import score_texts
 from larkspur.llm.near_copies import near_copies
 from larkspur.llm.packing import pack
 from larkspur.llm.quality_model import QualityModel, learn_quality, score_quality
@@ -132,3 +133,10 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding, rounded to 64ths, along the sixteen leading principal components of all distinct ones."""
     vectors = read_table(spark, folder, "embeddings").where(FINITE)
     return whiten(vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000).alias("vector")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model of word pairs learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    found = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.words import slices
+from larkspur.llm.words import slices, split_words
 
 #: For any two places, some shift below 16 moves both onto places that are one of these modulo 16.
 COVER = np.array([0, 1, 2, 5, 8])
@@ -220,11 +220,7 @@ def _find(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = RunFinder(least_words)
         for batch in slices(batches, "text"):
-            split = pc.ascii_split_whitespace(batch.column(1).cast(pa.large_string()).fill_null(""))
-            words, offsets = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
-            # White space at either end of a text leaves an empty word there.
-            real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
-            words, ends = words.filter(pa.array(real)), np.r_[0, np.cumsum(real)][offsets]
+            words, ends = split_words(batch.column(1))
             text, start, length, period = finder(words.dictionary_encode().indices.to_numpy(), np.diff(ends))
             change = np.zeros(len(words) + 1, np.int64)
             np.add.at(change, ends[text] + start + period, 1)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SEED = 0x9E3779B97F4A7C15
@@ -33,6 +34,15 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 4 << 2
             start = stop
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of ``texts`` one after the other, and before how many of them each text begins and the last one ends."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    words, offsets = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
+    # White space at either end of a text leaves an empty word there.
+    real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    return words.filter(pa.array(real)), np.r_[0, np.cumsum(real)][offsets]
+
+
 def rows_where(docs: DataFrame, judge: Callable[[bytes], bool]) -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text passes ``judge``; null counts as empty. No shuffle."""
 
