@@ -32,7 +32,7 @@ from larkspur.llm.words import WordHasher, mix, slices, split_words
 END = np.uint64(0)
 #: Contexts of a larger share of all words than one in so many are dealt to several buckets.
 COMMON = 1000
-PAIRS_PER_BUCKET = 2_000_000
+PAIRS_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,7 @@ def joined(rows: list[dict], column: str, kind: type) -> np.ndarray:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parts of texts: the distinct words' hashes, and each text's words and end by number among them."""
     hasher, part = WordHasher(), TaskContext.get().partitionId() << 32
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text", 8 << 20):
         words, ends = split_words(pc.ascii_lower(batch.column(1)))
         coded = words.dictionary_encode()
         vocabulary = np.r_[hasher.words(" ".join(coded.dictionary.to_pylist()).encode()), END]
@@ -145,8 +145,7 @@ class Part:
         self.sizes = np.array(row["sizes"], np.int64)
         self.learned = np.repeat(np.array([bool(x) for x in row["learned"]]), self.sizes)
         size = len(self.vocabulary)
-        self.contexts = np.r_[size - 1, self.codes[:-1]]
-        distinct, self.pair = np.unique(self.contexts * size + self.codes, return_inverse=True)
+        distinct, self.pair = np.unique(np.r_[size - 1, self.codes[:-1]] * size + self.codes, return_inverse=True)
         context, word = np.divmod(distinct, size)
         # A context goes to one bucket with all its pairs; a common one to several, with some of its words each.
         sections = np.array([common.get(h, 1) for h in self.vocabulary.tolist()] if common else np.ones(size), np.uint64)

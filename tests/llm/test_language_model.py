@@ -42,7 +42,8 @@ def test_words_of_one_context_sit_together_and_common_words_apart():
     assert tables[:200].mean() < 2 < tables[200:390].mean() < 5 and np.allclose(tables[390:], 1)
     assert len(model.seat(*np.zeros((3, 0), np.int64), 0)) == 0
     # More customers than a room holds.
-    assert 1 < model.seat(np.zeros(2, np.int64), np.arange(2), np.array([5000, 1]), 0)[0] < 100
+    context, word = np.r_[0, np.arange(20_000) % 300], np.r_[0, 1 + np.arange(20_000) % 7000]
+    assert 5 <= model.seat(context, word, np.r_[5000, np.ones(20_000, np.int64)], 0)[0] < 20
 
 
 def test_base_counts_and_scores_of_odd_rows(spark):
