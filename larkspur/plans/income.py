@@ -18,8 +18,6 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +37,7 @@ from larkspur.operators.metrics import binary_metrics, scores, threshold_curve
 from larkspur.operators.ordering import exact_split, renumber_rows
 from larkspur.operators.profile import histogram
 from larkspur.operators.replay import prefix_counts
+from larkspur.operators.trees import Tree, fit_tree
 from larkspur.session import work_dir
 from larkspur.sources.delimited import read_csv
 from larkspur.tables import read_table
@@ -59,7 +58,7 @@ DEFAULT_ROUNDS, DEFAULT_RATE = 50, 1.0
 SVM_LANDMARKS = 500
 SVM_C = 1.0
 # Settings tried when another learner than the boosted one is tuned: tree depth and least rows in a leaf; C and the factor of gamma.
-TREE_GRID = [(depth, least) for depth in (5, 10, 20, 30) for least in (1, 10, 50)]
+TREE_GRID = [(depth, least) for depth in (5, 10, 20, None) for least in (1, 10, 50)]
 SVM_GRID = [(c, factor) for c in (0.1, 1.0, 10.0, 100.0) for factor in (0.3, 1.0, 3.0)]
 # Most training rows the support vector classifier learns from.
 SVM_ROWS = 40_000
@@ -318,17 +317,9 @@ def _evaluate_boosted(data: DataFrame, jobs: list[tuple[object, BoostedModel, in
     return out
 
 
-def fit_tree(train: DataFrame, max_depth: int = 30, max_bins: int = 1024, least_rows: int = 1):
-    """Gini decision tree, by default as deep as MLlib allows; a feature with more values than bins is split at quantiles."""
-    tree = DecisionTreeClassifier(
-        featuresCol="v", labelCol="label", predictionCol="prediction", impurity="gini",
-        maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=least_rows, minInfoGain=0.0, seed=SPLIT_SEED,
-    )
-    return tree.fit(train.withColumn("v", array_to_vector("x")).withColumn("label", F.col("label").cast("double")))
-
-
-def predict_tree(model, df: DataFrame) -> DataFrame:
-    return model.transform(df.withColumn("v", array_to_vector("x"))).withColumn("prediction", F.col("prediction").cast("int"))
+def predict_tree(model: Tree, df: DataFrame) -> DataFrame:
+    """``df`` with ``prediction``: the class of most training rows in the leaf that a row reaches, 0 when they tie."""
+    return model.predict(df, "x", "_share").withColumn("prediction", (F.col("_share") > 0.5).cast("int")).drop("_share")
 
 
 def fit_svm(train: DataFrame, n_features: int, c: float = SVM_C, landmarks: int = SVM_LANDMARKS, most_rows: int = SVM_ROWS) -> KernelSvm:
@@ -348,9 +339,9 @@ def predict_boosted(model: BoostedModel, df: DataFrame) -> DataFrame:
 
 
 def income_tree_model(spark: SparkSession, folder: str) -> DataFrame:
-    """A deep Gini decision tree: accuracy and F0.5 on training and test rows."""
+    """A Gini decision tree without a depth limit: accuracy and F0.5 on training and test rows."""
     p = prepare(spark, folder)
-    model = fit_tree(p.train)
+    model = fit_tree(p.train, "x", "label")
     rows = []
     for side, df in [("train", p.train), ("test", p.test)]:
         n, acc, f = scores(predict_tree(model, df), beta=BETA)
@@ -435,7 +426,7 @@ def income_learning_curve(spark: SparkSession, folder: str, first_scored: int =
             sample = p.train.filter(F.col("position") < size)
             t0 = time.time()
             if learner == "tree":
-                model = fit_tree(sample)
+                model = fit_tree(sample, "x", "label")
                 predict = lambda df, m=model: predict_tree(m, df)
             elif learner == "boosted":
                 model = fit_boosted(sample, [BoostSpec(DEFAULT_RATE, DEFAULT_ROUNDS)], p.names)[0]
@@ -566,8 +557,8 @@ def tune_by_folds(p: Prepared, fit: Callable[..., Predict], grid: Sequence[tuple
 
 
 def tree_predictor(rows: DataFrame, depth: int, least_rows: int) -> Predict:
-    model = fit_tree(rows, max_depth=depth, least_rows=least_rows)
-    return lambda df: predict_tree(model, df).drop("v", "rawPrediction", "probability")
+    model = fit_tree(rows, "x", "label", max_depth=depth, least_rows=least_rows)
+    return lambda df: predict_tree(model, df)
 
 
 def svm_predictor(rows: DataFrame, c: float, gamma: float) -> Predict:
@@ -586,7 +577,7 @@ def income_model_selection(spark: SparkSession, folder: str, out_dir: str | None
     boosted = fit_default_boosted(p)
     predictions = {
         "naive": p.test.withColumn("prediction", F.lit(1)),
-        "tree": predict_tree(fit_tree(p.train), p.test),
+        "tree": predict_tree(fit_tree(p.train, "x", "label"), p.test),
         "boosted": predict_boosted(boosted, p.test),
         "svm": fit_svm(p.train, len(p.names)).predict(p.test),
     }

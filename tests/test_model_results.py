@@ -8,7 +8,7 @@ from larkspur.plans import income, segments
 def test_tree_beats_calling_everyone_a_high_earner(spark, medium):
     rows = {r["side"]: r for r in income.income_tree_model(spark, medium).collect()}
     assert rows["train"]["accuracy"] > 0.95
-    assert rows["test"]["f_score"] > income.income_naive_baseline(spark, medium).first()["f_score"]
+    assert rows["test"]["f_score"] > income.income_naive_baseline(spark, medium).first()["f_score"] + 0.1
 
 
 def test_crosstab_lists_the_customers_outside_the_majority(spark, medium):
