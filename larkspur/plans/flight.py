@@ -294,8 +294,12 @@ FROM p
 
 def flight_policy_scores(spark: SparkSession, folder: str, weights=None, low: float = 0.0, high: float = 900.0) -> DataFrame:
     """Linear policy actions for every full 18-value step state: raw and sigmoid-scaled to [low, high]."""
-    weights = weights or policy_weights()
-    steps = stack_frames(flight_ticks(spark, folder)).filter(F.size("state") == len(weights))
+    return score_steps(flight_ticks(spark, folder), weights or policy_weights(), low, high)
+
+
+def score_steps(ticks: DataFrame, weights, low: float = 0.0, high: float = 900.0) -> DataFrame:
+    """The same from distinct ticks with a ``reward``."""
+    steps = stack_frames(ticks).filter(F.size("state") == len(weights))
     lin, scaled = linear_policy(F.col("state"), weights, low, high)
     return steps.select("run_id", "episode", "step", lin.alias("linear"), scaled.alias("scaled"))
 

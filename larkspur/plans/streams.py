@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from larkspur.operators.episodes import distance_reward, distinct_ticks, episode_report, with_targets
 from larkspur.operators.replay import distinct_transitions
 from larkspur.plans.cartpole import CARTPOLE_EPISODE_RETURNS_SQL
-from larkspur.plans.flight import FLIGHT_LOG_REPORT_SQL
+from larkspur.plans.flight import FLIGHT_LOG_REPORT_SQL, FLIGHT_POLICY_SCORES_SQL, policy_weights, score_steps
 from larkspur.session import work_dir
 from larkspur.streaming.episodes import (
     CARTPOLE_RETURNS_SCHEMA,
@@ -33,6 +33,7 @@ from larkspur.streaming.episodes import (
     latest_by_batch,
     unmatched,
 )
+from larkspur.streaming.revisions import newest_results, revise_results
 from larkspur.streaming.sources import parquet_stream, run_available
 from larkspur.tables import read_table
 
@@ -167,6 +168,31 @@ GROUP BY m.run_id, m.best_score, m.n_episodes
 """
 
 
+# ---------------------------------------------------------------- policy scores
+
+
+def track_policy_scores(spark: SparkSession, source: str, table: str, checkpoint: str, weights=None, max_files_per_trigger: int | None = None):
+    """Keep the policy scores of every episode's agent steps up to date in ``table`` as ticks arrive.
+
+    A late tick moves the ticks after it to other steps, so the whole episode is scored again.
+    """
+    weights = weights or policy_weights()
+    ticks = parquet_stream(spark, source, max_files_per_trigger)
+    score = lambda rows: score_steps(distinct_ticks(rows).withColumn("reward", F.lit(0.0)), weights)
+    return revise_results(ticks, EPISODE_KEYS, score, table, checkpoint)
+
+
+def flight_stream_policy_scores(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Raw and range-scaled policy actions of every full agent step, from the folder's ticks read as a stream."""
+    out_dir = out_dir or work_dir(spark, "flight_stream_policy_scores")
+    track_policy_scores(spark, _table_path(folder, "ticks"), f"{out_dir}/scores", f"{out_dir}/_progress")
+    return newest_results(spark, f"{out_dir}/scores", EPISODE_KEYS)
+
+
+# Once drained, the scores equal those of the whole table.
+FLIGHT_STREAM_POLICY_SCORES_SQL = FLIGHT_POLICY_SCORES_SQL
+
+
 # ---------------------------------------------------------------- cart-pole episodes
 
 

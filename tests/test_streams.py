@@ -30,6 +30,7 @@ def _rows(df, cols):
         ("flight_stream_episode_summary", streams.FLIGHT_STREAM_EPISODE_SUMMARY_SQL),
         ("flight_stream_best_score", streams.FLIGHT_STREAM_BEST_SCORE_SQL),
         ("cartpole_stream_returns", streams.CARTPOLE_STREAM_RETURNS_SQL),
+        ("flight_stream_policy_scores", streams.FLIGHT_STREAM_POLICY_SCORES_SQL),
     ],
 )
 def test_stream_jobs_match_sql(spark, data_root, scratch, folder_name, name, sql):
@@ -108,3 +109,20 @@ def test_best_score_equals_running_best(spark, odd, scratch):
         F.max_by("best_so_far", "episode").alias("best_score"), F.count(F.lit(1)).alias("n_episodes")
     )
     assert _rows(best, ["run_id", "best_score", "n_episodes"]) == _rows(last, ["run_id", "best_score", "n_episodes"])
+
+
+def test_policy_scores_are_revised_by_late_and_repeated_ticks(spark, odd, scratch):
+    ticks = read_table(spark, odd, "ticks")
+    landing, table, progress = (os.path.join(scratch, p) for p in ("landing", "table", "progress"))
+    late = F.pmod(F.xxhash64("run_id", "episode", "tick"), F.lit(3))
+    seen = None
+    # Ticks come in three drops with gaps between them; the last one repeats some of the first. Each run resumes the same stream.
+    for drop in (late == 0, late == 1, (late == 2) | (F.col("tick") % 7 == 0)):
+        ticks.filter(drop).repartition(3, F.rand(1)).write.mode("append").parquet(landing)
+        seen = drop if seen is None else seen | drop
+        streams.track_policy_scores(spark, landing, table, progress, max_files_per_trigger=2)
+        found = streams.newest_results(spark, table, streams.EPISODE_KEYS)
+        distinct = ticks.filter(seen).dropDuplicates(streams.TICK_KEYS).withColumn("reward", F.lit(0.0))
+        want = flight.score_steps(distinct, flight.policy_weights())
+        assert found.columns == want.columns
+        assert _rows(found, want.columns) == _rows(want, want.columns)
