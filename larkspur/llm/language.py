@@ -8,7 +8,6 @@ its windows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,9 +19,6 @@ from pyspark.sql import functions as F
 from larkspur.llm.staging import staged
 from larkspur.llm.words import slices
 
-LETTER = re.compile(r"[^\W\d_]")
-
-
 @dataclass
 class ByteNetwork:
     """``filters[w]``: (w, 256, n), the weight of each byte at each place of n filters of width w."""
@@ -104,7 +100,7 @@ def train(
 
 def _predict(model: ByteNetwork | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def classify(texts: list[str | None]) -> tuple[list[str], list[float]]:
-        known = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
         cut = [cut_windows(texts[i].encode(), model.window) for i in known]
         if known:

@@ -26,8 +26,9 @@ ENDS = tuple(x.encode() for x in ".!?:;…。！？।॥؟۔።\"'”’»)]")
 SEPARATORS = re.compile(" (?:[|>/•·»]|::|->) | [|>/•·»]$".encode())
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|cookie|privacy policy|terms of (?:use|service)|javascript|subscribe|sign (?:in|up)|log ?in|"
-    rb"newsletter|share (?:this|on)|click here|read more|back to top|powered by|skip to content"
+    rb"\b(?:all rights reserved|(?:we|site|website) uses? cookies|accept (?:all )?cookies|cookie (?:policy|settings|notice)|privacy policy|terms of (?:use|service)|"
+    rb"(?:enable|requires?) javascript|subscribe (?:to|now|today)|(?:sign|log) ?(?:in|up) (?:to|with|or|here|now)|newsletter|share (?:this|on)|click here|read more|"
+    rb"back to top|powered by|skip to content)\b|^\W*(?:subscribe|(?:sign|log) ?(?:in|up))\W*$"
 )
 
 

@@ -44,8 +44,8 @@ def test_languages_of_new_texts(spark):
     parts = {"aa": ["sho", "wen", "tha", "ing"], "bb": ["üch", "keit", "ße", "ver"]}
     texts = [(" ".join(draw.choice(parts[k]) + draw.choice(parts[k]) for _ in range(40)), k) for k in parts for _ in range(60)]
     model = learn_languages(spark.createDataFrame([*texts[:50], *texts[60:110], (None, "aa"), ("x", None)], "text string, lang string"), steps=150)
-    found = identify(documents(spark, [t for t, _ in texts[50:60] + texts[110:]] + [None, "", "12 %"]), model).orderBy("doc_id").collect()
-    assert [r["lang_pred"] for r in found] == ["aa"] * 10 + ["bb"] * 10 + ["und"] * 3
+    found = identify(documents(spark, [t for t, _ in texts[50:60] + texts[110:]] + [None, "", "12 %", "½ ² ① Ⅷ"]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["aa"] * 10 + ["bb"] * 10 + ["und"] * 4
     none = learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert [r["lang_pred"] for r in identify(documents(spark, ["words"]), none).collect()] == ["und"]
 
@@ -57,6 +57,12 @@ def test_long_lines_need_sentence_marks():
         assert LineRules().passes(b" ".join(marked), marked)
 
 
+def test_boilerplate_phrases_are_whole_phrases():
+    prose = ["The design in the hall pleased everyone who saw it.", "An analog input needs a filter.", "See the catalog in the shop.", "She ate a cookie and left."]
+    furniture = ["We use cookies.", "Log in", "Sign up now!", "Subscribe to our newsletter", "© 2020 All rights reserved.", "Click here to read more"]
+    assert [LineRules().passes(t.encode(), t.encode().split()) for t in prose + furniture] == [True] * 4 + [False] * 6
+
+
 def test_rare_languages_and_ends_of_long_texts_are_learned(spark):
     # Invented words: one large language with a text copied many times, a rare one, and one whose texts all start with filling.
     draw = random.Random(6)
