@@ -139,7 +139,7 @@ def _pack(definition: str, end_id: int, length: int, sentence_cost: int, cut_cos
             return batch
 
         for batch in slices(batches, "text", 16 << 20):
-            texts = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            texts = encoder.encode(batch.column(1).fill_null(""))
             for doc, ids in zip(batch.column(0).to_pylist(), texts):
                 ids = np.frombuffer(ids + np.uint32(end_id).tobytes(), np.uint32)
                 waiting.append((doc, len(ids), 0, ids))

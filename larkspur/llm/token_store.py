@@ -24,8 +24,8 @@ from larkspur.llm.staging import staged
 from larkspur.llm.tokens import text_encoder, largest_id
 from larkspur.llm.words import slices
 
-LANES = 256
-CHECKPOINT = 256
+LANES = 1024
+CHECKPOINT = 64
 BLOCK_TOKENS = 1 << 17
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
@@ -92,7 +92,7 @@ def _tokenize(definition: str, end_id: int, kind: str) -> Callable[[Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(definition), np.uint32(end_id).tobytes()
         for batch in slices(batches, "text", 16 << 20):
-            ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+            ids = encoder.encode(batch.column(1).fill_null(""))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.frombuffer(i + end, np.uint32).astype(kind).tobytes() for i in ids], pa.binary())], ["doc_id", "ids"])
 
     return run
@@ -166,36 +166,44 @@ def _frequencies(table: DataFrame) -> np.ndarray:
     return counts
 
 
-def _decode(counts: np.ndarray, starts: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _decode(counts: np.ndarray, starts: dict[int, int], first: int, last: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(counts)
         for batch in batches:
             for i in range(batch.num_rows):
                 r = batch.slice(i, 1).to_pylist()[0]
+                before = starts[r["shard"]] + r["first_token"]
+                start, stop = max(first - before, 0), r["n_tokens"] if last is None else min(last - before, r["n_tokens"])
+                if start >= stop:
+                    continue
                 if zlib.crc32(r["states"], zlib.crc32(r["words"])) != r["crc32"]:
                     raise ValueError(f"shard {r['shard']}, block {r['block']}: the bytes don't match their checksum")
                 states = np.frombuffer(r["states"], np.uint64).reshape(-1, LANES)
-                ids = coder.decode(np.frombuffer(r["words"], np.uint32), states, r["places"], 0, r["n_tokens"])
+                ids = coder.decode(np.frombuffer(r["words"], np.uint32), states, r["places"], start, stop)
                 ends = np.cumsum(r["doc_tokens"])
                 begins = ends - r["doc_tokens"]
-                texts = [ids[a:b].tobytes() for a, b in zip(begins, ends)]
+                some = np.flatnonzero((ends > start) & (begins < stop))
+                begins, ends = np.maximum(begins[some], start), np.minimum(ends[some], stop)
+                texts = [ids[a:b].tobytes() for a, b in zip(begins - start, ends - start)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(r["doc_ids"], pa.int64()), pa.array(begins + starts[r["shard"]] + r["first_token"]), pa.array(r["doc_tokens"], pa.int64()), pa.array(texts, pa.binary())],
+                    [pa.array(r["doc_ids"], pa.int64()).take(pa.array(some)), pa.array(begins + before), pa.array(ends - begins), pa.array(texts, pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
     return run
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, first: int = 0, last: int | None = None) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids (little-endian unsigned 32-bit) per document of a store.
 
-    Blocks decode in parallel; a block that doesn't match its checksum fails
-    the job. The driver holds one number per shard.
+    With ``first`` and ``last``, only ids from the one up to the other, counted
+    over the whole store, are decoded, from the checkpoint before them;
+    documents at the edges are cut. Blocks decode in parallel; one that doesn't
+    match its checksum fails the job. The driver holds one number per shard.
     """
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     starts, total = {}, 0
     for shard, n in blocks.groupBy("shard").agg(F.sum("n_tokens")).orderBy("shard").collect():
         starts[shard], total = total, total + n
     counts = _frequencies(spark.read.schema("token long, n long").parquet(f"{path}/frequencies"))
-    return blocks.mapInArrow(_decode(counts, starts), "doc_id long, start long, n_tokens long, ids binary")
+    return blocks.mapInArrow(_decode(counts, starts, first, last), "doc_id long, start long, n_tokens long, ids binary")

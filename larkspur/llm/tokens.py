@@ -119,12 +119,12 @@ class PieceEncoder:
         sizes = self.sizes[pairs]
         return gathered(self.ids, self.starts[pairs].ravel(), sizes.ravel()), sizes.sum(axis=1)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if not texts:
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        if not len(texts):
             return []
         if len(self.known) > self.most:
             self._forget()
-        column = pa.array(texts, pa.large_string())
+        column = texts.cast(pa.large_string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
         odd = pc.match_substring_regex(column, RUNS_OF_SPACE).to_numpy(zero_copy_only=False)
         out: list[bytes] = [b""] * len(texts)
 
@@ -146,7 +146,7 @@ class PieceEncoder:
             sizes = np.concatenate([sizes, self.sizes[firsts]])[words]
             place(np.flatnonzero(~odd), gathered(np.concatenate([ids, self.ids]), starts[words], sizes), np.cumsum(sizes)[offsets[1:] - 1])
         if odd.any():
-            cuts = [["\0" + piece for piece in CUTS.split(texts[i])] for i in np.flatnonzero(odd)]
+            cuts = [["\0" + piece for piece in CUTS.split(text)] for text in column.filter(pa.array(odd)).to_pylist()]
             pieces = self._numbers(list(chain(*cuts)))
             sizes = self.sizes[pieces]
             place(np.flatnonzero(odd), gathered(self.ids, self.starts[pieces], sizes), np.cumsum(sizes)[np.cumsum([len(c) for c in cuts]) - 1])
@@ -173,7 +173,8 @@ class TextEncoder:
         apart = self._encode([" over.", " end?!"]) == [a + b for a, b in zip(self._encode([" over", " end"]), self._encode([".", "?!"]))]
         self.encode = PieceEncoder(self._encode_pieces, apart).encode if cuts_at_spaces(definition) else self._encode
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        texts = texts.to_pylist() if isinstance(texts, pa.Array) else texts
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _merge(self, word: str) -> bytes:

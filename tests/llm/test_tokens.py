@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larkspur.llm.bpe_automaton import TokenAutomaton, encode_and_decode
@@ -83,6 +84,21 @@ def test_store_packing_and_round_trip_of_odd_rows(spark):
         for r in read:
             assert r["start"] == at and np.frombuffer(r["ids"], np.uint32)[-1] == 7
             at += r["n_tokens"]
+        every = np.concatenate([np.frombuffer(r["ids"], np.uint32) for r in read] or [np.empty(0, np.uint32)])
+        for first, last in ((0, 5), (3, at - 2), (at - 1, None)):
+            part = read_tokens(spark, path, first, last).orderBy("start").collect()
+            assert np.array_equal(np.frombuffer(b"".join(r["ids"] for r in part), np.uint32), every[first:last] if rows is some else every)
+            assert not part or part[0]["start"] == first
         pieces = pack(docs, definition, 7).collect()
         assert sum(p["length"] for p in pieces) == at and all(p["offset"] + p["length"] <= 1024 for p in pieces)
         assert sorted((r["doc_id"] or 0, bytes(r["decoded"]).decode()) for r in encode_and_decode(docs, definition).collect()) == sorted((r[0] or 0, r[1] or "") for r in some)
+
+
+def test_damaged_blocks_are_noticed(spark):
+    path, copy = work_dir(spark, "store"), work_dir(spark, "store")
+    write_tokens(spark.createDataFrame([(1, "some words", None)], SCHEMA), path, tokenizer_file("byte_bpe_50k.json"), 7)
+    spark.read.parquet(f"{path}/frequencies").write.parquet(f"{copy}/frequencies")
+    spark.read.parquet(f"{path}/blocks").withColumn("words", F.concat("words", F.lit(b"0000"))).write.parquet(f"{copy}/blocks")
+    assert read_tokens(spark, path).count() == 1
+    with pytest.raises(Exception, match="checksum"):
+        read_tokens(spark, copy).collect()
