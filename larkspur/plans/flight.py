@@ -29,7 +29,7 @@ from larkspur.operators.episodes import (
     tail_mean,
     with_targets,
 )
-from larkspur.session import work_dir
+from larkspur.session import ensure_checkpoint_dir, work_dir
 from larkspur.sources.delimited import read_csv, write_csv
 from larkspur.tables import read_table
 
@@ -216,6 +216,9 @@ def flight_extents(spark: SparkSession, folder: str) -> DataFrame:
     extents = ticks.groupBy("policy").agg(
         *[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).alias(c) for c in MEASUREMENTS]
     )
+    # A row per policy, used three times below; the ticks are read twice in all.
+    ensure_checkpoint_dir(spark)
+    extents = extents.checkpoint()
     overall = extents.groupBy().agg(
         *[F.struct(F.min(f"{c}.lo").alias("lo"), F.max(f"{c}.hi").alias("hi")).alias(c) for c in MEASUREMENTS]
     )
@@ -226,15 +229,18 @@ def flight_extents(spark: SparkSession, folder: str) -> DataFrame:
     def at_bound(c: str, side: str) -> Column:
         return F.count_if((F.col(c) == F.col(f"{side}.{c}.lo")) | (F.col(c) == F.col(f"{side}.{c}.hi")))
 
+    # Only counts are kept per policy while the ticks are read; the few bounds join them afterwards.
+    same = F.col("policy").eqNullSafe(F.col("_policy"))
+    counts = ticks.join(bounds, same).groupBy("policy").agg(*[at_bound(c, side).alias(f"{side}_{c}") for c in MEASUREMENTS for side in ("own", "every")])
     facts = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.first(f"own.{c}").alias("own"), at_bound(c, "own").alias("own_at_bound"),
-            F.first(f"every.{c}").alias("every"), at_bound(c, "every").alias("every_at_bound"),
+            F.col(f"own.{c}").alias("own"), F.col(f"own_{c}").alias("own_at_bound"),
+            F.col(f"every.{c}").alias("every"), F.col(f"every_{c}").alias("every_at_bound"),
         )
         for c in MEASUREMENTS
     ]
-    counted = ticks.join(bounds, F.col("policy").eqNullSafe(F.col("_policy"))).groupBy("policy").agg(F.array(*facts).alias("facts"))
+    counted = counts.join(bounds, same).select("policy", F.array(*facts).alias("facts"))
     rows = counted.select("policy", F.inline("facts"))
     own = rows.select("policy", "column_name", F.col("own.lo").alias("min_value"), F.col("own.hi").alias("max_value"), "own.n", F.col("own_at_bound").alias("n_at_bound"))
     every = rows.groupBy(F.lit("all").alias("policy"), "column_name").agg(
