@@ -106,13 +106,14 @@ def greatest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_
 
     ``vectors`` and ``queries`` have vec_id (long) and vector (array of
     integers, small enough that products stay below 2**53). A query's own
-    vec_id isn't a candidate. Rows with a null id, and vectors that are null,
-    empty, hold a null or are shorter than the longest vector take no part; of rows that repeat a
-    vec_id, one with the least vector does. Other columns are ignored.
+    vec_id isn't a candidate, and only vectors of the query's length are. Rows
+    with a null id, and vectors that are null, empty or hold a null take no part;
+    of rows that repeat a vec_id, one with the least vector does. Other columns are ignored.
 
     Vectors are dealt by a hash of their id to shards of about ``shard_rows``.
-    Every query is sent to every shard, but only few nodes of a tree are read,
-    as the query brings its k-th score of the first pass with it.
+    Every query is sent to every shard of its length and brings its k-th score
+    of the first pass with it, which spares it the boxes that can't beat that
+    score; vectors without any preferred direction leave few such boxes.
     """
 
     def usable(table: DataFrame) -> DataFrame:
@@ -121,22 +122,22 @@ def greatest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_
         return table.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     vectors, queries = staged(usable(vectors), "vectors"), staged(usable(queries), "queries")
-    rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    shards = -(-rows // shard_rows) or 1
-    vectors, queries = (t.where(F.size("vector") == (dimensions or 0)) for t in (vectors, queries))
-    stored = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector", F.lit(None).cast("double").alias("floor"))
+    shards = -(-vectors.count() // shard_rows) or 1
+    # Vectors of each length have shards of their own.
+    before = F.size("vector").cast("long") * shards
+    home = before + F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+    stored = vectors.select(home.alias("shard"), F.lit(False).alias("asks"), "vec_id", "vector", F.lit(None).cast("double").alias("floor"))
 
     def search(asked: DataFrame) -> DataFrame:
         both = stored.union(asked.select("shard", F.lit(True), "vec_id", "vector", "floor"))
         return both.repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(_search(k), "query_id long, score long, vec_id long")
 
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     first = staged(search(queries.select("vec_id", "vector", home.alias("shard"), F.lit(None).cast("double").alias("floor"))), "first")
     found = first
     if shards > 1:
         floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("floor"))
         others = queries.join(floors, F.col("vec_id") == F.col("query_id"), "left")
-        others = others.select("vec_id", "vector", "floor", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")).where(F.col("shard") != home)
+        others = others.select("vec_id", "vector", "floor", F.explode(F.sequence(before, before + (shards - 1))).alias("shard")).where(F.col("shard") != home)
         found = first.union(search(others))
     # At most k rows per query and shard; each partial list keeps k.
     best = found.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))).alias("all"))

@@ -113,12 +113,14 @@ def test_chats_read_back_as_their_turns(spark):
 def test_vector_search_equals_brute_force_over_many_shards(spark):
     draw = np.random.default_rng(3)
     vectors = {int(i): draw.integers(-9, 9, 6).tolist() for i in range(300)} | {i: [1] * 6 for i in range(300, 420)}
-    rows = [*vectors.items(), (None, [1] * 6), (500, None), (501, [1, None, 1, 1, 1, 1]), (502, []), (503, [1, 2]), (5, vectors[5])]
+    # Some are shorter and are only compared with each other.
+    vectors |= {i: draw.integers(-9, 9, 2).tolist() for i in range(600, 650)} | {700: [1, 2, 3]}
+    rows = [*vectors.items(), (None, [1] * 6), (500, None), (501, [1, None, 1, 1, 1, 1]), (502, []), (5, vectors[5])]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = {tuple(r) for r in greatest_products(table, table.where("vec_id % 20 = 0"), k=5, shard_rows=60).collect()}
     want = set()
-    for q in range(0, 420, 20):
-        best = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q)[:5]
+    for q in [i for i in vectors if i % 20 == 0]:
+        best = sorted((-int(np.dot(vectors[q], v)), i) for i, v in vectors.items() if i != q and len(v) == len(vectors[q]))[:5]
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(best)}
     assert got == want
     assert greatest_products(table.limit(0), table.limit(0)).count() == 0
