@@ -15,6 +15,10 @@ def as_int(col: Column | str) -> Column:
     return _c(col).try_cast("bigint")
 
 
+# Seeded hashes are whole numbers from 0 up to this one, itself left out.
+HASH_RANGE = 2**60
+
+
 def seeded_hash(seed: int, *keys: Column | str) -> Column:
     """A deterministic long in [0, 2^60) from ``md5('<seed>:<key>:...')``.
 

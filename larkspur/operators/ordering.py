@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from larkspur.functions.columns import seeded_hash
+from larkspur.functions.columns import HASH_RANGE, seeded_hash
 
 
 OrderKey = str | tuple[str, bool]
@@ -30,54 +31,70 @@ def order_buckets(df: DataFrame, order: Sequence[OrderKey], parts: int, seed: in
     """A deterministic 0-based bucket of each row, non-decreasing in ``order``, about n / parts rows each.
 
     Boundaries are rows of a seeded sample of at most ``SAMPLE_PER_BUCKET``
-    rows per bucket (a bounded, model-sized collect), and a row's bucket is a
-    binary search over them written as nested column expressions. Unlike
-    reading ``spark_partition_id()`` after a range repartition, every branch of
-    a plan computes the same bucket for a row, because nothing is resampled.
-    Rows equal in ``order`` share a bucket; the order columns must be non-NULL.
+    rows per bucket (a bounded, model-sized collect). They travel as one
+    constant array in which each row looks up its bucket by binary search, so
+    the plan is as long for thousands of buckets as for eight. Unlike reading
+    ``spark_partition_id()`` after a range repartition, every branch of a plan
+    computes the same bucket for a row, because nothing is resampled. Rows
+    equal in ``order`` share a bucket; the order columns must be non-NULL.
     """
     specs = _order_specs(order)
     n = df.count() if n is None else n
     if n == 0 or parts <= 1:
         return F.lit(0)
     frac = min(1.0, 2.0 * SAMPLE_PER_BUCKET * parts / n)
-    sample = df.select(*[c for c, _ in specs]).sample(False, frac, seed).orderBy(*_sort_cols(specs)).collect()
-    bounds = []
-    for i in range(1, parts):
-        if not sample:
-            break
-        row = tuple(sample[min(len(sample) - 1, len(sample) * i // parts)])
-        if not bounds or row != bounds[-1]:
-            bounds.append(row)
-
-    def after(b) -> Column:
-        expr = None
-        for (c, asc), v in reversed(list(zip(specs, b))):
-            beyond = F.col(c) > F.lit(v) if asc else F.col(c) < F.lit(v)
-            expr = beyond if expr is None else beyond | ((F.col(c) == F.lit(v)) & expr)
+    keys = df.select(*[F.col(c).alias(f"k{i}") for i, (c, _) in enumerate(specs)])
+    drawn = keys.sample(False, frac, seed).orderBy(*_sort_cols([(f"k{i}", asc) for i, (_, asc) in enumerate(specs)]))
+    # written as JSON by Spark and read back by it, whatever the types of the order columns
+    sample = [r[0] for r in drawn.select(F.to_json(F.struct(*keys.columns))).collect()]
+    if not sample:
+        return F.lit(0)
+    bounds = list(dict.fromkeys(sample[len(sample) * i // parts] for i in range(1, parts)))
+    array = F.from_json(F.lit(f"[{','.join(bounds)}]"), T.ArrayType(keys.schema))
+
+    def after(bound: Column) -> Column:
+        expr = F.lit(False)
+        for i, (c, asc) in reversed(list(enumerate(specs))):
+            value = bound[f"k{i}"]
+            expr = (F.col(c) > value if asc else F.col(c) < value) | ((F.col(c) == value) & expr)
         return expr
 
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(after(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
+    def halve(span: Column, _: Column) -> Column:
+        low, high = span["low"], span["high"]
+        middle = F.shiftright(low + high, 1)
+        beyond = after(F.get(array, middle))
+        return (
+            F.when(low >= high, span)
+            .when(beyond, F.struct((middle + 1).alias("low"), high.alias("high")))
+            .otherwise(F.struct(low.alias("low"), middle.alias("high")))
+        )
+
+    whole = F.struct(F.lit(0).alias("low"), F.lit(len(bounds)).alias("high"))
+    steps = F.sequence(F.lit(1), F.lit(len(bounds).bit_length()))
+    return F.aggregate(steps, whole, halve, lambda span: span["low"])
 
-    return search(0, len(bounds))
 
+def hash_buckets(hashed: str, parts: int) -> Column:
+    """``parts`` 0-based buckets of equal width over a ``seeded_hash`` column, non-decreasing in it."""
+    return F.least(F.floor(F.col(hashed) / F.lit(HASH_RANGE) * parts), F.lit(parts - 1)).cast("int")
 
-def renumber_rows(df: DataFrame, order: Sequence[OrderKey], name: str = "position", n: int | None = None) -> DataFrame:
+
+def renumber_rows(
+    df: DataFrame, order: Sequence[OrderKey], name: str = "position", n: int | None = None, hashed: bool = False
+) -> DataFrame:
     """Add a 0-based, gap-free ``name`` in ``order`` without a one-partition window.
 
     ``order`` lists column names, or (name, ascending) pairs; it must be total
     (end in a unique key) and non-NULL. Rows are split into ordered buckets
     (``order_buckets``), numbered within their bucket, and shifted by the sizes
     of the buckets before it; the offsets table has one row per bucket.
-    ``n``, the row count when already known, saves a counting pass.
+    ``n``, the row count when already known, saves a counting pass. With
+    ``hashed`` the first order column is a ``seeded_hash``, ascending, that gives
+    the bucket by itself, without a sample.
     """
     specs = _order_specs(order)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = df.withColumn("_b", order_buckets(df, specs, parts, n=n))
+    base = df.withColumn("_b", hash_buckets(specs[0][0], parts) if hashed else order_buckets(df, specs, parts, n=n))
     local = base.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*_sort_cols(specs))) - 1)
     sizes = base.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -130,7 +147,7 @@ def exact_split(df: DataFrame, key: str, seed: int, test_share: float, name: str
     split depends only on the seed and the keys, not on layout or order.
     """
     n = df.count()
-    ranked = renumber_rows(df.withColumn("_h", seeded_hash(seed, key)), ["_h", key], "_rank", n=n)
+    ranked = renumber_rows(df.withColumn("_h", seeded_hash(seed, key)), ["_h", key], "_rank", hashed=True)
     n_test = _ceil(n * test_share)
     return ranked.withColumn(name, F.when(F.col("_rank") < n_test, "test").otherwise("train")).drop("_h", "_rank")
 
