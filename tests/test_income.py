@@ -73,3 +73,8 @@ def test_any_learner_can_be_tuned(spark):
         tuned, top = income.tune_by_folds(p, fit, grid)
         assert tuned[0] == "tuned" and tuned[2] > 0.8 and tuned[3] == 7
         assert top[0] == "top5" and top[2] > 0.8 and top[3] == 5
+
+
+def test_rows_are_encoded_after_they_are_numbered(spark, small):
+    plan = income.prepare(spark, small).train._jdf.queryExecution().analyzed().toString()
+    assert plan.index(" AS x#") < plan.index("Window [")
