@@ -9,8 +9,8 @@ are dealt over the buckets by a hash of their own bytes instead:
 1. Documents are written in batches of a few MB. Each batch names the short
    hashes it holds and about how many strings each has; those found in two
    documents or more are reported back, with a mark on the crowded ones.
-2. Only strings under such hashes travel. A bucket takes them batch by batch:
-   a new batch gets a suffix array, which is merge-scanned against the arrays
+2. Only strings under such hashes travel. A bucket takes them part by part:
+   a new part gets a suffix array, which is merge-scanned against the arrays
    of the existing levels; levels of like size then merge into a larger one.
 3. The covered bytes return to their batch, where texts are cut.
 
@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,6 +35,10 @@ from larkspur.llm.staging import staged
 from larkspur.llm.words import WordHasher, mix, slices, text_bytes
 
 SEED_BYTES = 20
+# Bytes of travelling strings that a task puts into one record.
+SENT_BYTES = 4 << 20
+# Parts in which a bucket's strings join its suffix arrays.
+PARTS = 4
 BATCHES = "batch long, doc_ids array<long>, sizes array<long>, digests array<binary>, text binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 SPANS = "batch long, starts binary, stops binary"
@@ -48,6 +53,30 @@ def _record(schema: str, *rows: tuple) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kinds[kind]) for i, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
 
+def _columns(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [c.split()[0] for c in schema.split(", ")])
+
+
+def _packed(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for the numbers between each two neighbouring ``edges``."""
+    offsets = (edges * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers.tobytes())])
+
+
+def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all values of a binary column, one value after the other, and how many each value has."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    numbers = np.frombuffer(data.slice(edges[0], edges[-1] - edges[0]).to_pybytes() if data else b"", kind)
+    return numbers, np.diff(edges) // numbers.itemsize
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of keys starts, and the end."""
+    return np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0), True]) if len(keys[0]) else np.zeros(1, np.int64)
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(3)
     for batch in slices(batches, "text"):
@@ -97,10 +126,13 @@ def _texts(row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
     return zip(row["doc_ids"], (ends - row["sizes"]).tolist(), np.split(data, ends[:-1]))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _rows(batches: Iterator[pa.RecordBatch], packed: str | None = None) -> Iterator[dict]:
+    """Rows as Python values; those in the list column ``packed`` stay in Arrow, since there can be very many."""
     for batch in batches:
+        others = batch.select([c for c in batch.schema.names if c != packed])
         for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
+            row = others.slice(i, 1).to_pylist()[0]
+            yield {**row, packed: batch.column(packed)[i].values} if packed else row
 
 
 def _tags(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -122,23 +154,26 @@ def _name_hashes(length: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch
             different = np.unique(contents, return_index=True)[1]
             strings = np.bincount(np.searchsorted(tags, _tags(keys[different], buckets)), counts[different], len(tags))
             marks = (np.ceil(np.log2(np.maximum(strings, 1))).astype(np.uint8) << 1) | (holders > 1)
-            edges = np.searchsorted(tags, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
-            found = [(b, row["batch"], tags[i:j].astype(np.uint32).tobytes(), marks[i:j].astype(np.uint8).tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
-            yield _record(NAMED, *found)
+            bucket = (tags >> np.uint64(32)).astype(np.int64)
+            edges = _changes(bucket)
+            yield _columns(NAMED, bucket[edges[:-1]], np.full(len(edges) - 1, row["batch"]), _packed(tags.astype(np.uint32), edges), _packed(marks.astype(np.uint8), edges))
 
     return run
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of each bucket of a task whose rows lie by bucket."""
-    held: list[dict] = []
-    for row in _rows(batches):
-        if held and held[0]["bucket"] != row["bucket"]:
-            yield held
-            held = []
-        held.append(row)
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of each bucket of a task whose rows lie by bucket."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        edges = _changes(buckets)
+        for i, j in zip(edges, edges[1:]):
+            if held and held[0].column("bucket")[0].as_py() != buckets[i]:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(i, j - i))
     if held:
-        yield held
+        yield pa.concat_batches(held)
 
 
 def _shared_hashes(length: int, most_strings: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -146,19 +181,19 @@ def _shared_hashes(length: int, most_strings: int) -> Callable[[Iterator[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_bucket(batches):
-            parts = [np.frombuffer(r["tags"], np.uint32) for r in rows]
-            marks = [np.frombuffer(r["marks"], np.uint8) for r in rows]
-            tags, place = np.unique(np.concatenate(parts), return_inverse=True)
-            every = np.concatenate(marks)
-            shared = np.bincount(place, 1 + (every & 1)) > 1
-            crowded = np.bincount(place, np.exp2((every >> 1).astype(float))) > most_strings
-            ends = np.cumsum([len(p) for p in parts])
-            for row, part, mark, at in zip(rows, parts, marks, np.split(place, ends[:-1])):
-                own = shared[at]
-                if own.any():
-                    spread = crowded[at[own]]
-                    size = length * int(2 * np.count_nonzero(~spread) + np.exp2((mark[own][spread] >> 1).astype(float)).sum())
-                    yield _record(SHARED, (row["batch"], row["bucket"], part[own].tobytes(), spread.tobytes(), size))
+            parts, sizes = _unpacked(rows.column("tags"), np.uint32)
+            marks, _ = _unpacked(rows.column("marks"), np.uint8)
+            place = np.unique(parts, return_inverse=True)[1]
+            shared = np.bincount(place, 1 + (marks & 1)) > 1
+            strings = np.exp2((marks >> 1).astype(float))
+            crowded = np.bincount(place, strings) > most_strings
+            own = np.flatnonzero(shared[place])
+            if len(own):
+                spread, row = crowded[place[own]], np.repeat(np.arange(len(sizes)), sizes)[own]
+                edges = _changes(row)
+                size = length * np.add.reduceat(np.where(spread, strings[own], 2.0), edges[:-1])
+                batch, bucket = (rows.column(c).to_numpy()[row[edges[:-1]]] for c in ("batch", "bucket"))
+                yield _columns(SHARED, batch, bucket, _packed(parts[own], edges), _packed(spread, edges), size.astype(np.int64))
 
     return run
 
@@ -166,10 +201,11 @@ def _shared_hashes(length: int, most_strings: int) -> Callable[[Iterator[pa.Reco
 def _send_strings(length: int, buckets: int, targets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filing = Filing(length)
-        for row in _rows(batches):
-            parts = sorted(row["shared"], key=lambda s: s["bucket"])
-            shared = np.concatenate([np.frombuffer(s["tags"], np.uint32).astype(np.uint64) | np.uint64(s["bucket"] << 32) for s in parts])
-            crowded = np.concatenate([np.frombuffer(s["crowded"], bool) for s in parts])
+        for row in _rows(batches, "shared"):
+            tags, sizes = _unpacked(row["shared"].field("tags"), np.uint32)
+            shared = tags | np.repeat(row["shared"].field("bucket").to_numpy().astype(np.uint64) << np.uint64(32), sizes)
+            order = np.argsort(shared)
+            shared, crowded = shared[order], _unpacked(row["shared"].field("crowded"), bool)[0][order]
             copies, held, texts = set(row["copies"] or ()), [], list(_texts(row))
             for number, (doc, begin, data) in enumerate(texts):
                 if number in copies:
@@ -206,10 +242,13 @@ def _send_strings(length: int, buckets: int, targets: int) -> Callable[[Iterator
             text = np.concatenate([data for _, _, data in texts])
             sent = np.flatnonzero(~later)
             sent = sent[np.argsort(bucket[sent], kind="stable")]
-            for some in np.split(sent, np.flatnonzero(np.diff(bucket[sent])) + 1):
-                sizes = counts[some] + length - 1
+            # One record for all buckets, or several when the strings take many bytes.
+            pieces = _changes(np.cumsum(counts[sent] + length - 1) // SENT_BYTES)
+            for some in (sent[i:j] for i, j in zip(pieces, pieces[1:])):
+                sizes, edges = counts[some] + length - 1, _changes(bucket[some])
                 places = np.repeat(starts[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                yield _record(STRINGS, (int(bucket[some[0]]), row["batch"], docs[some].tobytes(), starts[some].tobytes(), counts[some].tobytes(), text[places].tobytes()))
+                numbers = (_packed(c[some], edges) for c in (docs, starts, counts))
+                yield _columns(STRINGS, bucket[some[edges[:-1]]].astype(np.int64), np.full(len(edges) - 1, row["batch"]), *numbers, _packed(text[places], np.r_[0, np.cumsum(sizes)][edges]))
 
     return run
 
@@ -223,13 +262,14 @@ class SuffixFamily:
 
     def add(self, suffixes: np.ndarray, numbers: np.ndarray) -> None:
         """Take in a batch: ``suffixes`` are fixed-length byte strings, ``numbers`` their places in ``docs``."""
+        # Levels merge only now, so the last ones never do.
+        while len(self.levels) > 1 and len(self.levels[-2][1]) <= 2 * len(self.levels[-1][1]):
+            new, old = self.levels.pop(), self.levels.pop()
+            self.levels.append(self._level(np.concatenate([old[0], new[0]]), np.concatenate([old[1], new[1]])))
         new = self._level(suffixes, numbers)
         self._cover(new, np.arange(len(new[3])), new[3])
         for level in self.levels:
             self._scan(level, new)
-        while self.levels and len(self.levels[-1][1]) <= 2 * len(new[1]):
-            old = self.levels.pop()
-            new = self._level(np.concatenate([old[0], new[0]]), np.concatenate([old[1], new[1]]))
         self.levels.append(new)
 
     def _level(self, suffixes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -260,35 +300,32 @@ def _match(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_bucket(batches):
-            sent = []
-            for row in rows:
-                starts, counts = (np.frombuffer(row[c], np.int64) for c in ("starts", "counts"))
-                if row["text"] is None:
-                    yield _record(SPANS, (row["batch"], starts.tobytes(), (starts + counts + length - 1).tobytes()))
-                else:
-                    sent.append((row["batch"], np.frombuffer(row["docs"], np.int64), starts, counts, row["text"]))
-            if not sent:
+            sent = rows.column("text").is_valid()
+            known, rows = rows.filter(pc.invert(sent)), rows.filter(sent)
+            if known.num_rows:
+                (starts, sizes), (counts, _) = (_unpacked(known.column(c), np.int64) for c in ("starts", "counts"))
+                edges = np.r_[0, np.cumsum(sizes)]
+                yield _columns(SPANS, known.column("batch"), _packed(starts, edges), _packed(starts + counts + length - 1, edges))
+            if not rows.num_rows:
                 continue
-            family, number, edges = SuffixFamily(np.concatenate([np.repeat(d, c) for _, d, _, c, _ in sent])), 0, []
-            waiting: list[np.ndarray] = []
-            for _, _, _, counts, text in sent:
-                # String i of a run begins i bytes into the run's text.
-                begins = np.repeat(np.arange(len(counts)) * (length - 1), counts) + np.arange(counts.sum())
-                strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)[begins]
-                waiting.append(strings.view(f"S{length}").ravel())
-                edges.append((number, number := number + len(begins)))
-                # Small batches join the family together, so that fewer levels have to merge.
-                if (many := sum(map(len, waiting))) * 8 >= len(family.docs) or number == len(family.docs):
-                    family.add(np.concatenate(waiting), np.arange(number - many, number))
-                    waiting = []
-            for (batch, _, starts, counts, _), (i, j) in zip(sent, edges):
-                run_of = np.repeat(np.arange(len(counts)), counts)
-                place = np.arange(j - i) - np.repeat(np.cumsum(counts) - counts, counts) + starts[run_of]
-                hit = np.flatnonzero(family.covered[i:j])
-                if len(hit):
-                    new = np.flatnonzero(np.r_[True, (np.diff(hit) != 1) | (np.diff(run_of[hit]) != 0)])
-                    last = np.r_[new[1:], len(hit)] - 1
-                    yield _record(SPANS, (batch, place[hit[new]].tobytes(), (place[hit[last]] + length).tobytes()))
+            (docs, sizes), (starts, _), (counts, _) = (_unpacked(rows.column(c), np.int64) for c in ("docs", "starts", "counts"))
+            text, ends = _unpacked(rows.column("text"), np.uint8)[0], np.cumsum(counts)
+            family, windows = SuffixFamily(np.repeat(docs, counts)), np.lib.stride_tricks.sliding_window_view(text, length)
+            parts = np.unique(np.linspace(0, ends[-1], PARTS + 1).astype(np.int64))
+            for i, j in zip(parts, parts[1:]):
+                numbers = np.arange(i, j)
+                # A run's text is longer than its number of strings by all but one byte of a string.
+                begins = numbers + np.searchsorted(ends, numbers, side="right") * (length - 1)
+                family.add(windows[begins].view(f"S{length}").ravel(), numbers)
+            hit = np.flatnonzero(family.covered)
+            if len(hit):
+                run_of = np.searchsorted(ends, hit, side="right")
+                place = hit - (ends - counts)[run_of] + starts[run_of]
+                edges = _changes(hit - np.arange(len(hit)), run_of)
+                first, last = edges[:-1], edges[1:] - 1
+                row = np.repeat(np.arange(len(sizes)), sizes)[run_of[first]]
+                edges = _changes(row)
+                yield _columns(SPANS, rows.column("batch").to_numpy()[row[edges[:-1]]], _packed(place[first], edges), _packed(place[last] + length, edges))
 
     return run
 
@@ -299,9 +336,9 @@ def _cut(whole_characters: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         if first is None:
             return
         kind = first.schema.field("rest").type.value_type
-        for row in _rows(chain([first], batches)):
-            copies, spans = set(row["copies"] or ()), row["spans"] or []
-            starts, stops = (np.concatenate([np.empty(0, np.int64), *(np.frombuffer(s[c], np.int64) for s in spans)]) for c in ("starts", "stops"))
+        for row in _rows(chain([first], batches), "spans"):
+            copies, spans = set(row["copies"] or ()), row["spans"]
+            starts, stops = (np.empty(0, np.int64) if spans is None else _unpacked(spans.field(c), np.int64)[0] for c in ("starts", "stops"))
             total = sum(row["sizes"]) + 1
             covered = np.cumsum(np.bincount(starts, minlength=total) - np.bincount(stops, minlength=total)) > 0
             out = []

@@ -6,7 +6,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import functions as F
 
-from larkspur.llm.repeats import BATCHES, _record, remove_repeats, strings_by_bucket
+from larkspur.llm.repeats import BATCHES, _name_hashes, _record, _send_strings, _shared_hashes, remove_repeats, strings_by_bucket
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -64,6 +64,20 @@ def test_strings_around_a_common_phrase_are_spread_over_buckets(spark):
     assert sorted(((r[0], r[1], r[2], r[3], bytes(r[4])) for r in got), key=repr) == brute([tuple(r) for r in docs.collect()], 50)
 
 
+def test_strings_for_many_buckets_leave_a_task_in_few_records():
+    draw = random.Random(4)
+    text = "".join(chr(draw.randrange(97, 123)) for _ in range(20_000)).encode()
+    batch = _record(BATCHES, (0, [1, 2], [len(text)] * 2, [b""] * 2, zstandard.compress(text * 2)))
+    named = list(_name_hashes(50, 3)(iter([batch])))
+    shared = [row for part in named for k in range(part.num_rows) for one in _shared_hashes(50, 10**6)(iter([part.slice(k, 1)])) for row in one.to_pylist()]
+    kind = pa.list_(pa.struct([("bucket", pa.int64()), ("tags", pa.binary()), ("crowded", pa.binary())]))
+    whole = batch.append_column("shared", pa.array([[{k: row[k] for k in ("bucket", "tags", "crowded")} for row in shared]], kind))
+    sent = list(_send_strings(50, 3, 500)(iter([whole.append_column("copies", pa.array([None], pa.list_(pa.int32())))])))
+    assert sum(part.num_rows for part in sent) > 300 and len(sent) <= 2
+    strings = sum(len(row["counts"]) // 8 for part in sent for row in part.to_pylist() if row["text"] is not None)
+    assert strings > 500
+
+
 def test_empty_table_null_and_repeated_ids(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     text = "the same sixty characters stand in each of these documents, always"
